@@ -13,11 +13,10 @@ test) does it create a private temporary folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -27,6 +26,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -61,7 +61,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     sep = "" if root.endswith("/") else "/"
-    path = f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts the lineage before a result is reused by several jobs (statistics,
+    model fit, scoring): later jobs read the written table instead of
+    recomputing it, and a lost executor costs a re-read, not a recompute.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
