@@ -233,19 +233,3 @@ SELECT r.identificacion, r.obligacion, r.saldo_capital_mes, r.pago_minimo, r.dia
 FROM rows r
 LEFT JOIN two_slots p ON r.identificacion = p.identificacion
 LEFT JOIN customers c ON r.identificacion = c.identificacion"""
-
-STREAMING_OBLIGATION_PAYMENTS_SQL = f"""WITH {_ROWS}
-SELECT t.cuenta AS obligacion_num, t.total_pagos, t.num_pagos FROM totals t
-WHERE t.cuenta IN (SELECT obligacion_num FROM ob WHERE obligacion_num IS NOT NULL)"""
-
-PAYMENT_ATTEMPT_STATE_SQL = """
-SELECT id_pago, cuenta, pagos, estado_pago, fecha_pago, cargado_en, canal FROM (
-  SELECT *, row_number() OVER (PARTITION BY id_pago ORDER BY cargado_en DESC) AS rn FROM pagos
-) WHERE rn = 1"""
-
-DAILY_COLLECTIONS_SQL = f"""
-SELECT CAST(CAST(fecha_pago AT TIME ZONE 'UTC' AS TIMESTAMP) AS DATE) AS dia,
-       CAST(COUNT({_amount('pagos')}) AS BIGINT) AS pagos_aprobados,
-       CAST(COALESCE(SUM({_amount('pagos')}), 0) AS DECIMAL(38,2)) AS total
-FROM pagos WHERE estado_pago = 'APROBADO' AND fecha_pago IS NOT NULL
-GROUP BY 1"""
