@@ -119,3 +119,15 @@ def class_share(rows: DataFrame, label: str) -> DataFrame:
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("filas"))
     total = F.sum("filas").over(Window.partitionBy())
     return counts.select(label, "filas", (F.col("filas") / total).cast("double").alias("proporcion"))
+
+
+def class_counts(rows: DataFrame, label: str) -> DataFrame:
+    """Rows per label value, most frequent first (the label bar chart's data)."""
+    return rows.groupBy(label).agg(F.count(F.lit(1)).alias("filas")).orderBy(
+        F.desc("filas"), F.asc(label))
+
+
+def table_shape(df: DataFrame) -> DataFrame:
+    """One row: the number of rows and of columns of ``df``."""
+    return df.agg(F.count(F.lit(1)).alias("filas")).select(
+        "filas", F.lit(len(df.columns)).cast("long").alias("columnas"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recaudo.functions.keys import canonical_digits
-from recaudo.functions.phones import LANDLINE, MOBILE, classify_phone, clean_phone
+from recaudo.functions.phones import LANDLINE, MOBILE, classify_phone, clean_phone, phone_priority
 from recaudo.operators.ranking import row_number_within
 
 # Leading characters of a cleaned number used to split a customer's phones
@@ -42,6 +42,14 @@ def valid_phones(phones: DataFrame, phone_col: str = "telefono_1") -> DataFrame:
     return classified.where(F.col("identificacion").isNotNull() & F.col("tipo_telefono").isNotNull())
 
 
+def sort_phones(valid: DataFrame) -> DataFrame:
+    """Valid phones by customer, mobiles before landlines, then number.
+
+    A global sort for presentation; slot numbering does not need it.
+    """
+    return valid.orderBy("identificacion", phone_priority("tipo_telefono"), "telefono_limpio")
+
+
 def phone_slots(valid: DataFrame, scope: list[str] | None = None,
                 bucket_prefix: int = SLOT_BUCKET_PREFIX) -> DataFrame:
     """Number each customer's phones within type and name their slots.

@@ -41,7 +41,8 @@ def main(argv: list[str] | None = None) -> None:
         ph = delimited.read_phones(spark, args.phones)
     else:
         parser.error("give --tables or all of --obligations, --payments and --phones")
-    run = run_enrichment(ob, pay, ph, args.output)
+    phone_col = "telefono_1" if args.tables else "telefono"
+    run = run_enrichment(ob, pay, ph, args.output, phone_col=phone_col)
     print(json.dumps({"rows_with_payment": run.paid_rows,
                       "paid_preview": run.paid_preview,
                       "business_preview": run.business_preview,

@@ -54,12 +54,13 @@ class EnrichmentRun:
 
 
 def run_enrichment(obligations: DataFrame, payments: DataFrame, phones: DataFrame,
-                   output_dir: str, preview_rows: int = 5) -> EnrichmentRun:
+                   output_dir: str, preview_rows: int = 5,
+                   phone_col: str = "telefono_1") -> EnrichmentRun:
     """Enrich, persist as Parquet, export twice, count paid rows, preview."""
     spark = obligations.sparkSession
     out = output_dir.rstrip("/")
     table_path, csv_path, pipe_path = f"{out}/enriched", f"{out}/enriched_csv", f"{out}/enriched_pipe"
-    enrich(obligations, payments, phones).write.mode("overwrite").parquet(table_path)
+    enrich(obligations, payments, phones, phone_col=phone_col).write.mode("overwrite").parquet(table_path)
     enriched = spark.read.parquet(table_path)
     delimited.write_csv(enriched, csv_path)
     delimited.write_pipe(enriched, pipe_path)

@@ -57,7 +57,9 @@ class Fitted:
 
 
 def prepare(enriched: DataFrame, test_fraction=0.3, seed: int = 42) -> Prepared:
-    rows = model_input(enriched, on_null="drop")
+    # The split reads its input twice (class counts, then ranking); writing
+    # the narrow model input first keeps the enrichment to one computation.
+    rows = materialize(model_input(enriched, on_null="drop"), "model-input")
     split = materialize(stratified_split(rows, test_fraction, seed), "model-split")
     train = split.where(F.col("conjunto") == TRAIN)
     stats = scaler_statistics(train)

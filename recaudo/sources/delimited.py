@@ -70,6 +70,11 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def rename_columns(df: DataFrame, renames: dict[str, str]) -> DataFrame:
+    """Rename the columns present in ``renames``; absent ones are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in renames.items() if k in df.columns})
+
+
 def null_tokens_to_null(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Replace missing-value tokens by null in every string column."""
     return df.withColumns({
@@ -91,9 +96,7 @@ def read_extract(spark: SparkSession, path: str, sep: str, required: list[str],
           .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .csv(path))
-    df = normalize_headers(df)
-    if renames:
-        df = df.withColumnsRenamed({k: v for k, v in renames.items() if k in df.columns})
+    df = rename_columns(normalize_headers(df), renames or {})
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: required columns missing: {missing}")
@@ -112,8 +115,9 @@ def read_payments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_phones(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated Latin-1 phones extract; ``telefono_1`` is kept as is."""
-    return read_extract(spark, path, "\t", ["identificacion", "telefono_1"])
+    """Tab-separated Latin-1 phones extract; ``telefono_1`` becomes ``telefono``."""
+    return read_extract(spark, path, "\t", ["identificacion", "telefono"],
+                        renames={"telefono_1": "telefono"})
 
 
 def write_delimited(df: DataFrame, path: str, sep: str, max_records_per_file: int = 1_000_000,

@@ -126,3 +126,40 @@ def test_null_customer_defaults(spark):
     assert rows[None]["celular_1"] is None
     # A real obligation and a null one count as two products.
     assert rows["7"]["tipo_cliente"] == "MULTIPRODUCTO"
+
+
+def _write_latin1(path, header, rows, sep):
+    with open(path, "w", encoding="latin-1", newline="") as f:
+        f.write(sep.join(header) + "\r\n")
+        for row in rows:
+            f.write(sep.join("" if v is None else v for v in row) + "\r\n")
+
+
+def test_golden_from_latin1_files(spark, tmp_path):
+    from recaudo.plans.jobs import read_enriched, run_enrichment
+    from recaudo.sources import delimited
+
+    ob_path, pay_path, ph_path = (str(tmp_path / n) for n in ("EVOLUCION.txt", "PAGOS.txt", "TELEFONOS.txt"))
+    _write_latin1(ob_path, ["IDENTIFICACION", "OBLIGACION", " SALDO CAPITAL MES", "PAGO MINIMO",
+                            "DIAS MORA", "ESTADO CLIENTE "], OBLIGATIONS, "\t")
+    _write_latin1(pay_path, ["CUENTA", "PAGOS", "ESTADO PAGO"], PAYMENTS, "|")
+    _write_latin1(ph_path, ["IDENTIFICACION", "TELEFONO 1"], PHONES, "\t")
+    ob = delimited.read_obligations(spark, ob_path)
+    pay = delimited.read_payments(spark, pay_path)
+    ph = delimited.read_phones(spark, ph_path)
+    assert "telefono" in ph.columns
+    run = run_enrichment(ob, pay, ph, str(tmp_path / "out"), phone_col="telefono")
+    back = read_enriched(spark, run.pipe_path, run.enriched.columns)
+    got = sorted((tuple(r) for r in back.select(*COLUMNS).collect()), key=_key)
+    assert got == sorted(EXPECTED, key=_key)
+    assert run.paid_rows == 5
+    assert [r["identificacion"] for r in run.paid_preview] == ["1", "1", "2", "5", "5"]
+
+
+def test_missing_required_column_is_reported(spark, tmp_path):
+    from recaudo.sources import delimited
+
+    path = str(tmp_path / "PAGOS.txt")
+    _write_latin1(path, ["CUENTA", "VALOR"], [("1", "$ 5")], "|")
+    with pytest.raises(ValueError, match="estado_pago"):
+        delimited.read_payments(spark, path)
