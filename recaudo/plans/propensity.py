@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recaudo.functions.rules import delinquency_band
 from recaudo.operators import metrics
 from recaudo.operators.model import (
     FEATURES,
@@ -53,6 +54,7 @@ class Fitted:
     prepared: Prepared
     coefficients: list
     intercept: float
+    scored_test: DataFrame
     scores: DataFrame
 
 
@@ -71,9 +73,9 @@ def fit(prepared: Prepared, c: float = 1.0, max_iter: int = 1000) -> Fitted:
     train = prepared.scaled.where(F.col("conjunto") == TRAIN)
     coefficients, intercept = fit_logistic(train, prepared.weights, Z_FEATURES, LABEL, c, max_iter)
     test = prepared.scaled.where(F.col("conjunto") == TEST)
-    scores = score(test, coefficients, intercept, Z_FEATURES).select(
-        *KEYS, LABEL, "probabilidad", "prediccion")
-    return Fitted(prepared, coefficients, intercept, scores)
+    scored = score(test, coefficients, intercept, Z_FEATURES)
+    scores = scored.select(*KEYS, LABEL, "probabilidad", "prediccion")
+    return Fitted(prepared, coefficients, intercept, scored, scores)
 
 
 def coefficient_table(spark: SparkSession, fitted: Fitted) -> DataFrame:
@@ -137,5 +139,15 @@ def roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.roc_auc(propensity_scores_job(spark, tables_dir))
 
 
+def propensity_by_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model calibration per days-past-due band on the test rows: rows,
+    observed share with a payment and mean predicted probability."""
+    scored = fit(_prepared(spark, tables_dir)).scored_test
+    return scored.groupBy(delinquency_band("dias_mora").alias("rango_dias_mora")).agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.avg(F.col(LABEL).cast("double")).alias("proporcion_pago"),
+        F.avg("probabilidad").alias("probabilidad_media"))
+
+
 def roc_auc_binned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.roc_auc_binned(propensity_scores_job(spark, tables_dir))

@@ -233,3 +233,32 @@ SELECT r.identificacion, r.obligacion, r.saldo_capital_mes, r.pago_minimo, r.dia
 FROM rows r
 LEFT JOIN two_slots p ON r.identificacion = p.identificacion
 LEFT JOIN customers c ON r.identificacion = c.identificacion"""
+
+CONTACTABILITY_BY_BAND_SQL = f"""WITH {_ROWS}, {_PORTFOLIO}, {_PHONES},
+contact AS (
+  SELECT identificacion, MAX(CASE WHEN tipo_telefono = 'CELULAR' THEN 1 ELSE 0 END) AS m,
+         MAX(CASE WHEN tipo_telefono = 'FIJO' THEN 1 ELSE 0 END) AS f
+  FROM valid GROUP BY identificacion
+),
+joined AS (
+  SELECT c.rango_mora_cliente, c.saldo_total_cliente, COALESCE(k.m, 0) AS m, COALESCE(k.f, 0) AS f
+  FROM customers c LEFT JOIN contact k ON c.identificacion = k.identificacion
+)
+SELECT rango_mora_cliente, CAST(COUNT(*) AS BIGINT) AS clientes,
+       CAST(COUNT(*) FILTER (WHERE m = 1) AS BIGINT) AS con_celular,
+       CAST(COUNT(*) FILTER (WHERE m = 0 AND f = 1) AS BIGINT) AS solo_fijo,
+       CAST(COUNT(*) FILTER (WHERE m = 0 AND f = 0) AS BIGINT) AS sin_telefono,
+       CAST(COALESCE(SUM(saldo_total_cliente) FILTER (WHERE m = 0 AND f = 0), 0) AS DECIMAL(38,2))
+         AS saldo_sin_telefono
+FROM joined GROUP BY rango_mora_cliente"""
+
+COLLECTION_WORKLIST_SQL = f"""WITH {_ROWS}, {_PORTFOLIO}, {_PHONES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY rango_mora_cliente
+                               ORDER BY saldo_total_cliente DESC, identificacion) AS posicion
+  FROM customers
+)
+SELECT r.rango_mora_cliente, CAST(r.posicion AS INTEGER) AS posicion, r.identificacion,
+       r.saldo_total_cliente, r.max_dias_mora, r.productos, p.celular_1, p.fijo_1
+FROM ranked r LEFT JOIN two_slots p ON r.identificacion = p.identificacion
+WHERE r.posicion <= 50"""

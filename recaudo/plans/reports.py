@@ -10,7 +10,7 @@ the phone and customer joins are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recaudo.functions.amounts import amount_column
@@ -261,3 +261,53 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched obligation table (lazy; see ``plans.enrichment``)."""
     return enrich(tables.obligations(spark, tables_dir), tables.payments(spark, tables_dir),
                   tables.phones(spark, tables_dir))
+
+
+# ---------------------------------------------------------- contact work
+
+def _customer_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer with a valid phone: whether it has a mobile, a landline."""
+    valid = keep_valid_phones(tables.phones(spark, tables_dir))
+    return valid.groupBy("identificacion").agg(
+        F.max((F.col("tipo_telefono") == "CELULAR").cast("int")).alias("__mobile"),
+        F.max((F.col("tipo_telefono") == "FIJO").cast("int")).alias("__landline"))
+
+
+def contactability_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per band of worst days past due: customers reachable by mobile, only
+    by landline, or not at all, and the balance of the unreachable ones."""
+    joined = _portfolio(spark, tables_dir).join(_customer_contact(spark, tables_dir),
+                                                "identificacion", "left")
+    mobile = F.coalesce(F.col("__mobile"), F.lit(0)) == 1
+    landline = F.coalesce(F.col("__landline"), F.lit(0)) == 1
+    return joined.groupBy("rango_mora_cliente").agg(
+        F.count(F.lit(1)).alias("clientes"),
+        F.count_if(mobile).alias("con_celular"),
+        F.count_if(~mobile & landline).alias("solo_fijo"),
+        F.count_if(~mobile & ~landline).alias("sin_telefono"),
+        F.coalesce(F.sum(F.when(~mobile & ~landline, F.col("saldo_total_cliente"))), F.lit(0))
+        .cast(SUM_TYPE).alias("saldo_sin_telefono"))
+
+
+def collection_worklist(spark: SparkSession, tables_dir: str, per_band: int = 50,
+                        salts: int = 64) -> DataFrame:
+    """The ``per_band`` customers with the largest balance in each band of
+    worst days past due, with their first mobile and landline.
+
+    A top-k report in two stages so no band is ranked in one task: the top
+    ``per_band`` of each (band, hash salt) share first, then the top of the
+    at most ``per_band * salts`` survivors per band. Ties on balance are
+    broken by customer id.
+    """
+    contact = phones_first_slots(rank_phone_slots(keep_valid_phones(tables.phones(spark, tables_dir))))
+    rows = _portfolio(spark, tables_dir).withColumn(
+        "__salt", F.pmod(F.xxhash64("identificacion"), F.lit(salts)))
+    order = [F.desc("saldo_total_cliente"), F.asc("identificacion")]
+    first = rows.withColumn("__r", F.row_number().over(
+        Window.partitionBy("rango_mora_cliente", "__salt").orderBy(*order))).where(
+        F.col("__r") <= per_band)
+    top = first.withColumn("posicion", F.row_number().over(
+        Window.partitionBy("rango_mora_cliente").orderBy(*order))).where(F.col("posicion") <= per_band)
+    return (top.join(contact, "identificacion", "left")
+            .select("rango_mora_cliente", F.col("posicion").cast("int"), "identificacion",
+                    "saldo_total_cliente", "max_dias_mora", "productos", "celular_1", "fijo_1"))
