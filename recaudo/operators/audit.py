@@ -86,7 +86,7 @@ def key_coverage(obligation_rows: DataFrame, totals: DataFrame) -> DataFrame:
 def orphan_accounts(totals: DataFrame, obligation_rows: DataFrame) -> DataFrame:
     """Account totals whose account matches no obligation key (anti join)."""
     keys = obligation_rows.select(F.col("obligacion_num").alias("cuenta")).where(
-        F.col("cuenta").isNotNull())
+        F.col("cuenta").isNotNull()).distinct()
     return totals.join(keys, "cuenta", "left_anti")
 
 

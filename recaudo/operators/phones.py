@@ -81,34 +81,36 @@ def phones_first_slots(slots: DataFrame, per_type: int = 2,
         *[F.max(F.when(F.col("slot") == name, F.col("telefono_limpio"))).alias(name) for name in names])
 
 
-def slot_columns(slots: DataFrame, max_slots: int | None = None) -> list[str]:
-    """Slot column names present in the data, sorted as text.
+def slot_columns(valid: DataFrame, max_slots: int | None = None) -> list[str]:
+    """Slot column names the data needs, mobiles first, each type sorted as text.
 
-    Only the largest ordinal of each type reaches the driver (two rows).
-    Raises when the layout would be wider than ``max_slots`` per type.
+    The widest slot of a type is the largest number of valid phones of that
+    type for one customer: a plain aggregate, of which two rows reach the
+    driver. Raises when the layout would be wider than ``max_slots``.
     """
+    per_customer = valid.groupBy("identificacion", "tipo_telefono").agg(F.count(F.lit(1)).alias("k"))
     widest = {r["tipo_telefono"]: r["m"] for r in
-              slots.groupBy("tipo_telefono").agg(F.max("n").alias("m")).collect()}
+              per_customer.groupBy("tipo_telefono").agg(F.max("k").alias("m")).collect()}
     names = []
     for kind in (MOBILE, LANDLINE):
         m = widest.get(kind) or 0
         if max_slots is not None and m > max_slots:
             raise ValueError(f"{kind} needs {m} slots, more than max_slots={max_slots}; "
                              "use phone_slots for the long layout")
-        names.extend(f"{kind.lower()}_{i}" for i in range(1, m + 1))
-    return sorted(n for n in names if n.startswith("celular")) + sorted(
-        n for n in names if n.startswith("fijo"))
+        names.append(sorted(f"{kind.lower()}_{i}" for i in range(1, m + 1)))
+    return names[0] + names[1]
 
 
-def phones_wide(slots: DataFrame, max_slots: int | None = 64) -> DataFrame:
-    """Pivot to one row per customer and one column per slot.
+def phones_wide(valid: DataFrame, max_slots: int | None = 64) -> DataFrame:
+    """Pivot valid phones to one row per customer and one column per slot.
 
     Mobile slots come first, then landline slots, each group sorted as text
-    (``celular_10`` before ``celular_2``). The pivot values come from the
-    data; ``max_slots`` guards against a single customer widening every row.
+    (``celular_10`` before ``celular_2``). The slot list comes from the data
+    before the pivot, so the pivot needs no pass of its own to find values;
+    ``max_slots`` guards against a single customer widening every row.
     """
-    columns = slot_columns(slots, max_slots)
+    columns = slot_columns(valid, max_slots)
     if not columns:
-        return slots.select("identificacion").distinct()
-    return (slots.groupBy("identificacion").pivot("slot", columns)
+        return valid.select("identificacion").distinct()
+    return (phone_slots(valid).groupBy("identificacion").pivot("slot", columns)
             .agg(F.max("telefono_limpio")).select("identificacion", *columns))

@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 from recaudo.functions.amounts import amount_column
 from recaudo.functions.keys import canonical_digits
 from recaudo.functions.rules import BAND_WORST, delinquency_band
+from recaudo.operators.skew import hot_keys, skew_safe_left_join
 
 SINGLE_PRODUCT = "MONOPRODUCTO"
 MULTI_PRODUCT = "MULTIPRODUCTO"
@@ -58,17 +59,24 @@ def customer_portfolio(obligations: DataFrame, scope: list[str] | None = None) -
 
 
 def attach_customer_figures(rows: DataFrame, portfolio: DataFrame,
-                            scope: list[str] | None = None) -> DataFrame:
+                            scope: list[str] | None = None,
+                            extra: DataFrame | None = None) -> DataFrame:
     """Left-join ``tipo_cliente``, ``saldo_total_cliente`` and
-    ``rango_mora_cliente`` onto obligation rows; null customers get the
-    defaults. The portfolio holds one row per customer, so the row count is
-    unchanged."""
+    ``rango_mora_cliente`` (and the columns of ``extra``, another table with
+    one row per customer, such as contact numbers) onto obligation rows; null
+    customers get the defaults. The portfolio holds one row per customer, so
+    the row count is unchanged. Customers with very many rows are salted
+    using the portfolio's own row counts (``operators.skew``)."""
     scope = list(scope or [])
-    right = portfolio.select(*scope, "identificacion",
+    keys = [*scope, "identificacion"]
+    right = portfolio.select(*keys,
                              F.col("tipo_cliente").alias("__tipo"),
                              F.col("saldo_total_cliente").alias("__saldo"),
                              F.col("rango_mora_cliente").alias("__rango"))
-    joined = rows.join(right, on=[*scope, "identificacion"], how="left")
+    if extra is not None:
+        right = right.join(extra, keys, "left")
+    hot = hot_keys(portfolio.select(*keys, "filas"), keys, "filas")
+    joined = skew_safe_left_join(rows, right, keys, hot)
     return (joined
             .withColumn("tipo_cliente", F.coalesce("__tipo", F.lit(MULTI_PRODUCT)))
             .withColumn("saldo_total_cliente", F.col("__saldo"))

@@ -1,0 +1,78 @@
+"""Many-to-one joins that stay balanced when a few keys hold most rows.
+
+The enrichment joins a large table (obligation rows) to tables aggregated to
+one row per key (account totals, customer figures). A key holding a large
+share of the rows (a corporate customer, an account number shared by many
+rows, rows with no key at all) would put all of its rows in one task of a
+plain shuffle join, and adaptive skew handling does not apply when one side
+is an aggregate.
+
+``hot_keys`` finds, from a table of per-key row counts, the keys with more
+rows than one task should take, and how many salts each needs. The per-task
+budget grows with the total so that at most ``max_hot_keys`` keys qualify;
+that bound is what makes broadcasting the hot-key table safe.
+``skew_safe_left_join`` then gives each row of a hot key one of its key's
+salts (from a hash of the row, so retries are deterministic) and replicates
+the keyed side's row once per salt; rows with a null key match nothing, so
+they are only spread, never replicated. Every other key keeps salt 0 and
+joins exactly as in a plain join.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_TASK = 2_000_000
+MAX_HOT_KEYS = 10_000
+NULL_SPREAD = 1024
+
+# Session setting that overrides ROWS_PER_TASK, to match executor sizing.
+ROWS_PER_TASK_CONF = "spark.recaudo.skew.rowsPerTask"
+
+_SALTS = "__salts"
+_SALT = "__salt"
+
+
+def hot_keys(key_counts: DataFrame, keys: list[str], count_col: str,
+             rows_per_task: int | None = None, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys whose row count exceeds the per-task budget, with their salt count.
+
+    One small job sums the counts to fix the budget at
+    ``max(rows_per_task, total / max_hot_keys)``, so at most
+    ``max_hot_keys`` keys are returned. ``rows_per_task`` defaults to the
+    session setting ``spark.recaudo.skew.rowsPerTask``, else 2,000,000.
+    """
+    if rows_per_task is None:
+        rows_per_task = int(key_counts.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(ROWS_PER_TASK)))
+    total = key_counts.agg(F.sum(count_col)).first()[0] or 0
+    budget = max(rows_per_task, -(-int(total) // max_hot_keys))
+    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return key_counts.where(not_null & (F.col(count_col) > budget)).select(
+        *keys, F.ceil(F.col(count_col) / F.lit(budget)).cast("int").alias(_SALTS))
+
+
+def skew_safe_left_join(big: DataFrame, keyed: DataFrame, keys: list[str], hot: DataFrame,
+                        null_spread: int = NULL_SPREAD) -> DataFrame:
+    """``big LEFT JOIN keyed USING keys`` where ``keyed`` has one row per key.
+
+    Output columns: those of ``big`` in order, then the non-key columns of
+    ``keyed``. ``hot`` comes from ``hot_keys`` (bounded, broadcast).
+    """
+    small = F.broadcast(hot)
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = big.join(small, keys, "left").withColumn(
+        _SALT,
+        F.when(any_null, F.pmod(row_hash, F.lit(null_spread)))
+        .when(F.col(_SALTS).isNull(), F.lit(0))
+        .otherwise(F.pmod(row_hash, F.col(_SALTS))).cast("int")).drop(_SALTS)
+    copies = F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), F.col(_SALTS) - 1))
+    salted_keyed = keyed.join(small, keys, "left").withColumn(
+        _SALT, F.explode(copies)).drop(_SALTS)
+    joined = salted_big.join(salted_keyed, [*keys, _SALT], "left")
+    extra = [c for c in keyed.columns if c not in keys]
+    return joined.select(*big.columns, *extra)

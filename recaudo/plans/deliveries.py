@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recaudo.plans.enrichment import enrich_obligations as enrich
-from recaudo.session import work_path
+from recaudo.session import materialize, work_path
 from recaudo.sources import delimited, tables
 from recaudo.sources.delivered import (
     OBLIGATIONS_FILE,
@@ -35,8 +35,12 @@ class Parsed:
     body: DataFrame
 
 
-def parse(lines: DataFrame) -> Parsed:
+def parse(lines: DataFrame, write_once: bool = False) -> Parsed:
+    """Decode and split every line; ``write_once`` writes the split lines
+    to the shared folder first, for jobs that derive several outputs."""
     decoded = decoded_lines(lines)
+    if write_once:
+        decoded = materialize(decoded, "delivered-lines")
     hdr = headers(decoded)
     return Parsed(decoded, hdr, data_lines(decoded, hdr))
 
@@ -103,7 +107,7 @@ def run_delivery_enrichment(lines: DataFrame, output_dir: str) -> DeliveryRun:
     report and the quarantined lines beside the exports."""
     spark = lines.sparkSession
     out = output_dir.rstrip("/")
-    parsed = parse(lines)
+    parsed = parse(lines, write_once=True)
     enriched_path = f"{out}/enriched"
     enriched_deliveries(parsed).write.mode("overwrite").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)

@@ -15,8 +15,9 @@ Steps, all lazy and planned by Catalyst as one job per output:
 
 Every join is many-to-one against a table aggregated to its key first, so
 the output has exactly one row per input obligation row. The big side is
-shuffled twice (by account key, then by customer); both customer joins
-share the second shuffle. Optional ``scope`` columns (a delivery id) are
+shuffled twice: by account key, then by customer, where customer figures
+and contact numbers arrive as one table. Hot keys on the big side are
+salted (``operators.skew``), so no task receives all rows of one key. Optional ``scope`` columns (a delivery id) are
 added to every key so rows of different scopes never meet.
 """
 
@@ -62,10 +63,8 @@ def enrich_obligations(obligations: DataFrame, payments: DataFrame, phones: Data
     with_payments = join_payments(rows, aggregate_payments(payments, scope), scope)
 
     contact = phones_for_customers(phones, scope, phone_col)
-    with_phones = with_payments.join(contact, on=[*scope, "identificacion"], how="left")
-
     portfolio = customer_portfolio(rows, scope)
-    with_customer = attach_customer_figures(with_phones, portfolio, scope)
+    with_customer = attach_customer_figures(with_payments, portfolio, scope, extra=contact)
 
     result = with_customer.withColumns({
         "estado_origen": agreement_status("estado_cliente"),

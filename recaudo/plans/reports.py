@@ -193,7 +193,8 @@ def customer_payment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customers_without_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with obligations and no valid phone to reach them."""
-    reachable = keep_valid_phones(tables.phones(spark, tables_dir)).select("identificacion")
+    # Distinct ids first: a customer with very many phones becomes one row.
+    reachable = keep_valid_phones(tables.phones(spark, tables_dir)).select("identificacion").distinct()
     return (_portfolio(spark, tables_dir).join(reachable, "identificacion", "left_anti")
             .select("identificacion", "filas", "saldo_total_cliente"))
 
@@ -218,7 +219,7 @@ def phones_two_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def phones_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: one column per phone slot present in the data."""
-    return pivot_phones(rank_phone_slots(keep_valid_phones(tables.phones(spark, tables_dir))))
+    return pivot_phones(keep_valid_phones(tables.phones(spark, tables_dir)))
 
 
 def phone_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,16 +39,16 @@ def _groups(rows):
 def test_wide_layout_orders_slots_as_text(spark):
     rows = [("1", f"70000000{i:02d}", "CRM") for i in range(10)] + [("2", "1234567", "CRM")]
     df = spark.createDataFrame(rows, "identificacion string, telefono_1 string, fuente string")
-    wide = phones_wide(phone_slots(valid_phones(df)))
+    wide = phones_wide(valid_phones(df))
     assert wide.columns == ["identificacion", "celular_1", "celular_10"] + [
         f"celular_{i}" for i in range(2, 10)] + ["fijo_1"]
     with pytest.raises(ValueError):
-        phones_wide(phone_slots(valid_phones(df)), max_slots=5)
+        phones_wide(valid_phones(df), max_slots=5)
 
 
 def test_no_valid_phone_gives_no_phone_columns(spark):
     df = spark.createDataFrame([("1", "SIN DATO", "CRM")], "identificacion string, telefono_1 string, fuente string")
-    assert phones_wide(phone_slots(valid_phones(df))).columns == ["identificacion"]
+    assert phones_wide(valid_phones(df)).columns == ["identificacion"]
 
 
 def test_approx_customers_within_bounds(spark, sf_mid):
