@@ -8,9 +8,9 @@ plain shuffle join, and adaptive skew handling does not apply when one side
 is an aggregate.
 
 ``hot_keys`` finds, from a table of per-key row counts, the keys with more
-rows than one task should take, and how many salts each needs. The per-task
-budget grows with the total so that at most ``max_hot_keys`` keys qualify;
-that bound is what makes broadcasting the hot-key table safe.
+rows than one task should take, and how many salts each needs; it keeps at
+most ``max_hot_keys`` of them (the largest), the bound that makes
+broadcasting the hot-key table safe.
 ``skew_safe_left_join`` then gives each row of a hot key one of its key's
 salts (from a hash of the row, so retries are deterministic) and replicates
 the keyed side's row once per salt; rows with a null key match nothing, so
@@ -40,18 +40,18 @@ def hot_keys(key_counts: DataFrame, keys: list[str], count_col: str,
              rows_per_task: int | None = None, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Keys whose row count exceeds the per-task budget, with their salt count.
 
-    One small job sums the counts to fix the budget at
-    ``max(rows_per_task, total / max_hot_keys)``, so at most
-    ``max_hot_keys`` keys are returned. ``rows_per_task`` defaults to the
+    The largest ``max_hot_keys`` such keys are kept, a hard bound on the size
+    of the table that ``skew_safe_left_join`` broadcasts; any further key
+    over budget still joins exactly, only unsalted. Evaluated lazily inside
+    the join's own plan: no separate job. ``rows_per_task`` defaults to the
     session setting ``spark.recaudo.skew.rowsPerTask``, else 2,000,000.
     """
     if rows_per_task is None:
         rows_per_task = int(key_counts.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(ROWS_PER_TASK)))
-    total = key_counts.agg(F.sum(count_col)).first()[0] or 0
-    budget = max(rows_per_task, -(-int(total) // max_hot_keys))
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    return key_counts.where(not_null & (F.col(count_col) > budget)).select(
-        *keys, F.ceil(F.col(count_col) / F.lit(budget)).cast("int").alias(_SALTS))
+    over = key_counts.where(not_null & (F.col(count_col) > rows_per_task))
+    return (over.orderBy(F.desc(count_col)).limit(max_hot_keys)
+            .select(*keys, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias(_SALTS)))
 
 
 def skew_safe_left_join(big: DataFrame, keyed: DataFrame, keys: list[str], hot: DataFrame,

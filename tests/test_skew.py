@@ -63,7 +63,8 @@ def test_hot_keys_are_bounded(spark, skewed):
     hot = {r["identificacion"]: r["__salts"] for r in hot_keys(counts, ["identificacion"], "count", 1000).collect()}
     assert hot == {"8600012345": 10}
     capped = hot_keys(counts, ["identificacion"], "count", 1, max_hot_keys=5).collect()
-    assert len(capped) <= 5
+    assert len(capped) == 5
+    assert "8600012345" in {r["identificacion"] for r in capped}
 
 
 def test_hot_keys_spread_and_results_equal(spark, skewed):
