@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 from recaudo.functions.amounts import amount_column
 from recaudo.functions.keys import canonical_digits, extract_key
 from recaudo.functions.rules import minimum_payment_status
-from recaudo.operators.skew import hot_keys, skew_safe_left_join
+from recaudo.session import materialize
 
 APPROVED = "APROBADO"
 TOTAL_TYPE = DecimalType(28, 2)
@@ -66,18 +66,21 @@ def join_payments(obligations: DataFrame, totals: DataFrame,
     The key match is exact text, so ``TC-0500`` (key ``0500``) misses the
     canonical account ``500``. Unmatched rows get 0 and 0; rows sharing a key
     each receive the account's full totals. The row count never changes
-    because ``totals`` holds one row per key. No broadcast is forced: the
-    totals grow with the data, and adaptive execution broadcasts them only
-    when their measured size is small. Keys shared by very many obligation
-    rows (and rows with no key) are salted, see ``operators.skew``.
+    because ``totals`` holds one row per key.
+
+    The totals are written once to the shared folder before the join. The
+    join then reads two plain shuffles, which lets adaptive execution split
+    the partition of a hot key (many obligation rows, or rows with no key)
+    into several tasks, and lets the planner broadcast the totals when their
+    written size is small. Nothing is broadcast by hint: the totals grow
+    with the data.
     """
     scope = list(scope or [])
-    keys = [*scope, "obligacion_num"]
-    right = totals.select(*scope, F.col("cuenta").alias("obligacion_num"),
-                          F.col("total_pagos").alias("__total"), F.col("num_pagos").alias("__count"))
-    key_counts = obligations.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    joined = skew_safe_left_join(obligations, right, keys, hot_keys(key_counts, keys, "__rows"))
-    return (joined
+    right = materialize(totals.select(*scope, F.col("cuenta").alias("obligacion_num"),
+                                      F.col("total_pagos").alias("__total"),
+                                      F.col("num_pagos").alias("__count")), "account-totals")
+    joined = obligations.join(right, on=[*scope, "obligacion_num"], how="left")
+    return (joined.select(*obligations.columns, "__total", "__count")
             .withColumn("total_pagos", F.coalesce("__total", F.lit(0).cast(TOTAL_TYPE)))
             .withColumn("num_pagos", F.coalesce("__count", F.lit(0).cast("long")))
             .drop("__total", "__count"))

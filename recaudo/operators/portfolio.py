@@ -4,7 +4,7 @@ All per-customer values come from one ``groupBy`` over the obligation rows
 (partial aggregation before the shuffle, so a customer holding a large share
 of the rows is folded map-side) and are joined back to the rows by customer.
 This replaces per-customer windows, which would buffer a whole customer in
-one task. Rows with a null customer form no customer; they receive the
+one task; the join itself lets adaptive execution split a hot customer. Rows with a null customer form no customer; they receive the
 documented defaults (``MULTIPRODUCTO``, null balance, worst band).
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType
 from recaudo.functions.amounts import amount_column
 from recaudo.functions.keys import canonical_digits
 from recaudo.functions.rules import BAND_WORST, delinquency_band
-from recaudo.operators.skew import hot_keys, skew_safe_left_join
+from recaudo.session import materialize
 
 SINGLE_PRODUCT = "MONOPRODUCTO"
 MULTI_PRODUCT = "MULTIPRODUCTO"
@@ -65,8 +65,13 @@ def attach_customer_figures(rows: DataFrame, portfolio: DataFrame,
     ``rango_mora_cliente`` (and the columns of ``extra``, another table with
     one row per customer, such as contact numbers) onto obligation rows; null
     customers get the defaults. The portfolio holds one row per customer, so
-    the row count is unchanged. Customers with very many rows are salted
-    using the portfolio's own row counts (``operators.skew``)."""
+    the row count is unchanged.
+
+    The per-customer table is written once before the join, so the join
+    reads two plain shuffles: adaptive execution can then split the
+    partition of a customer holding many rows (or of the rows with no
+    customer) across tasks, and broadcast the table when it is small.
+    """
     scope = list(scope or [])
     keys = [*scope, "identificacion"]
     right = portfolio.select(*keys,
@@ -75,9 +80,10 @@ def attach_customer_figures(rows: DataFrame, portfolio: DataFrame,
                              F.col("rango_mora_cliente").alias("__rango"))
     if extra is not None:
         right = right.join(extra, keys, "left")
-    hot = hot_keys(portfolio.select(*keys, "filas"), keys, "filas")
-    joined = skew_safe_left_join(rows, right, keys, hot)
-    return (joined
+    right = materialize(right, "customer-figures")
+    joined = rows.join(right, on=keys, how="left")
+    extra_columns = [c for c in right.columns if c not in keys]
+    return (joined.select(*rows.columns, *extra_columns)
             .withColumn("tipo_cliente", F.coalesce("__tipo", F.lit(MULTI_PRODUCT)))
             .withColumn("saldo_total_cliente", F.col("__saldo"))
             .withColumn("rango_mora_cliente", F.coalesce("__rango", F.lit(BAND_WORST)))

@@ -16,9 +16,11 @@ Steps, all lazy and planned by Catalyst as one job per output:
 Every join is many-to-one against a table aggregated to its key first, so
 the output has exactly one row per input obligation row. The big side is
 shuffled twice: by account key, then by customer, where customer figures
-and contact numbers arrive as one table. Hot keys on the big side are
-salted (``operators.skew``), so no task receives all rows of one key. Optional ``scope`` columns (a delivery id) are
-added to every key so rows of different scopes never meet.
+and contact numbers arrive as one table. Both per-key tables are written
+before their join, so each join reads two plain shuffles and adaptive
+execution can split the partition of a hot key (a corporate customer, rows
+with no key) over several tasks. Optional ``scope`` columns (a delivery id)
+are added to every key so rows of different scopes never meet.
 """
 
 from __future__ import annotations
