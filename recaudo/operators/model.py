@@ -4,9 +4,9 @@ Only bounded results reach the driver: class counts (one row per class),
 scaler statistics (two numbers per feature) and the fitted coefficients.
 Everything row-sized stays distributed. The split is exact and
 deterministic: rows are ordered within their class by a seeded hash of the
-whole row, and the first ``quota`` rows of each class go to test. The
-ordinal is computed with ``row_number_within`` over hash-prefix buckets, so
-neither class is ever gathered into one task.
+whole row, and the first ``quota`` rows of each class go to test. Positions
+come from running sums over hash-prefix buckets of distinct rows, so neither
+a class nor a group of identical rows is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from fractions import Fraction
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recaudo.functions.rules import payment_label
-from recaudo.operators.ranking import row_number_within
+from recaudo.operators.ranking import expand_copies, sum_before
 
 FEATURES = ("saldo_capital_mes", "pago_minimo", "dias_mora", "saldo_total_cliente")
 LABEL = "target_pago"
@@ -67,14 +67,15 @@ def split_quotas(class_counts: dict[int, int], test_fraction) -> dict[int, int]:
     return quotas
 
 
-def _row_hash(df: DataFrame, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-
-
 def stratified_split(rows: DataFrame, test_fraction=0.3, seed: int = 42, label: str = LABEL,
                      bucket_bits: int = 16) -> DataFrame:
     """Add ``conjunto`` (``train`` or ``test``) with exact class quotas.
 
+    Within each class, rows are ordered by a seeded hash of the whole row
+    (ties broken by the row's values) and the first ``quota`` rows go to
+    test. Identical rows are counted first and ranked as one, ordered over
+    hash-prefix buckets, then expanded back with their share of test rows,
+    so neither a class nor a large group of copies is gathered in one task.
     Membership depends only on the rows' values and ``seed``, never on
     partitioning or order. A class with fewer than two rows is an error.
     """
@@ -83,14 +84,22 @@ def stratified_split(rows: DataFrame, test_fraction=0.3, seed: int = 42, label:
     if small:
         raise ValueError(f"every class needs at least two rows to split: {small}")
     quotas = split_quotas(counts, test_fraction)
-    hashed = rows.withColumn("__h", _row_hash(rows, seed))
-    ranked = row_number_within(
-        hashed, [label], [F.col("__h"), *[F.col(c) for c in rows.columns]],
-        bucket=F.shiftright(F.col("__h"), 64 - bucket_bits), name="__rank")
-    quota = F.create_map(*[F.lit(x) for c, q in quotas.items() for x in (c, q)])
-    conjunto = F.when(F.col("__rank") <= F.element_at(quota, F.col(label)), F.lit(TEST)).otherwise(
-        F.lit(TRAIN))
-    return ranked.withColumn("conjunto", conjunto).drop("__h", "__rank")
+    columns = rows.columns
+    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    hashed = distinct.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]))
+    ordered = hashed.withColumn("__order", F.struct("__h", *[F.col(c) for c in columns]))
+    ranged = sum_before(ordered, [label], "__order", "__copies",
+                        bucket=F.shiftright(F.col("__h"), 64 - bucket_bits), name="__before")
+    quota = F.element_at(F.create_map(*[F.lit(x) for c, q in quotas.items() for x in (c, q)]),
+                         F.col(label))
+    test_copies = F.greatest(F.lit(0), F.least(F.col("__copies"), quota - F.col("__before")))
+    parts = ranged.select(*columns, F.explode(F.array(
+        F.struct(F.lit(TEST).alias("conjunto"), test_copies.alias("__n")),
+        F.struct(F.lit(TRAIN).alias("conjunto"), (F.col("__copies") - test_copies).alias("__n")),
+    )).alias("__part")).select(*columns, "__part.conjunto", F.col("__part.__n").alias("__copies"),
+                               F.lit(0).cast("long").alias("__before"))
+    expanded = expand_copies(parts, "__copies", "__before", "__copy", [*columns, "conjunto"])
+    return expanded.drop("__copy")
 
 
 def scaler_statistics(train: DataFrame, features=FEATURES) -> dict[str, tuple[float, float]]:

@@ -5,9 +5,9 @@ customer: ``celular_1``, ``celular_2``, ..., ``fijo_1``, ... Numbers are
 ranked within customer and type in ascending text order; repeated numbers
 take separate slots.
 
-Ranking uses ``row_number_within`` with a phone-number prefix as bucket, so
-a customer with a very large number of phones is spread over many tasks
-instead of one.
+Ranking counts identical rows first and ranks distinct numbers with
+``sum_before`` over phone-number prefix buckets, so neither a customer with
+very many phones nor one number repeated very many times lands in one task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from recaudo.functions.keys import canonical_digits
 from recaudo.functions.phones import LANDLINE, MOBILE, classify_phone, clean_phone, phone_priority
-from recaudo.operators.ranking import row_number_within
+from recaudo.operators.ranking import expand_copies, sum_before
 
 # Leading characters of a cleaned number used to split a customer's phones
 # into independently ranked buckets.
@@ -51,18 +51,26 @@ def sort_phones(valid: DataFrame) -> DataFrame:
 
 
 def phone_slots(valid: DataFrame, scope: list[str] | None = None,
-                bucket_prefix: int = SLOT_BUCKET_PREFIX) -> DataFrame:
+                bucket_prefix: int = SLOT_BUCKET_PREFIX, max_n: int | None = None) -> DataFrame:
     """Number each customer's phones within type and name their slots.
 
     ``n`` runs 1, 2, ... in ascending text order of ``telefono_limpio``;
-    ``slot`` is the lowercase type, ``_`` and ``n``. No slot is dropped.
+    repeated numbers take consecutive slots; ``slot`` is the lowercase type,
+    ``_`` and ``n``. Identical rows are first counted (so a number repeated
+    very many times is one row), distinct numbers are ranked over
+    number-prefix buckets, and the copies are expanded back. ``max_n`` keeps
+    only the first slots of each type; by default every slot is kept.
     """
     scope = list(scope or [])
-    base = valid.select(*scope, "identificacion", "tipo_telefono", "telefono_limpio")
-    ranked = row_number_within(
-        base, [*scope, "identificacion", "tipo_telefono"], [F.col("telefono_limpio")],
-        bucket=F.substring("telefono_limpio", 1, bucket_prefix), name="n")
-    return (ranked.withColumn("n", F.col("n").cast("int"))
+    group = [*scope, "identificacion", "tipo_telefono"]
+    counts = valid.groupBy(*group, "telefono_limpio").agg(F.count(F.lit(1)).alias("__copies"))
+    ranged = sum_before(counts, group, "telefono_limpio", "__copies",
+                        bucket=F.substring("telefono_limpio", 1, bucket_prefix), name="__before")
+    if max_n is not None:
+        ranged = ranged.where(F.col("__before") < max_n).withColumn(
+            "__copies", F.least(F.col("__copies"), F.lit(max_n) - F.col("__before")))
+    slots = expand_copies(ranged, "__copies", "__before", "n", [*group, "telefono_limpio"])
+    return (slots.select(*group, "telefono_limpio", F.col("n").cast("int").alias("n"))
             .withColumn("slot", F.concat_ws("_", F.lower("tipo_telefono"), F.col("n").cast("string"))))
 
 

@@ -1,15 +1,19 @@
-"""Ordinals and running sums within groups that may be heavily skewed.
+"""Running sums and ordinals within groups that may be heavily skewed.
 
 A window partitioned by a group key sends each group to one task. When one
-key holds a large share of the rows (a corporate customer, a payroll
-account, one class of a label) that task holds the whole group. The helpers
-here split each group further by an order-preserving ``bucket`` (a prefix of
-the ordering value), count rows per ``(group, bucket)`` - a table whose size
-is bounded by the number of buckets per group - turn those counts into
-starting offsets, and number rows within each bucket only. Group and
-bucket values must not be null. The result
-equals a plain ``row_number()`` over the group but no task ever holds more
-than one bucket of one group.
+key holds a large share of the rows (a corporate customer, one class of a
+label) that task holds the whole group. ``sum_before`` splits each group
+further by an order-preserving ``bucket`` (a prefix of the ordering value),
+totals each ``(group, bucket)`` - a table whose size is bounded by the
+number of buckets per group - turns those totals into starting offsets, and
+runs the window within each bucket only. Group and bucket values must not
+be null.
+
+Ordinals over rows with repeats are built from it: identical rows are
+counted first (one row per distinct value with its number of copies), the
+running sum of copies gives each distinct value its first position, and
+``expand_copies`` emits the copies back in bounded pieces. So neither a
+hot group nor a large group of identical rows is held by one task.
 """
 
 from __future__ import annotations
@@ -46,20 +50,6 @@ def _attach_offsets(with_bucket: DataFrame, offsets: DataFrame, group_cols: list
     return with_bucket.join(offsets, on=[*group_cols, _BUCKET], how="inner")
 
 
-def row_number_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
-                      bucket: Column, name: str) -> DataFrame:
-    """Number rows 1, 2, ... within each group in ``order_cols`` order.
-
-    ``bucket`` must be monotone in the ordering (for example a prefix of the
-    ordered text or the top bits of a hash that leads the ordering).
-    """
-    with_bucket, offsets = bucket_offsets(df, group_cols, bucket)
-    joined = _attach_offsets(with_bucket, offsets, group_cols)
-    w = Window.partitionBy(*group_cols, _BUCKET).orderBy(*order_cols)
-    return (joined.withColumn(name, (F.row_number().over(w) + F.col(_OFFSET)).cast("long"))
-            .drop(_BUCKET, _OFFSET))
-
-
 def sum_before(df: DataFrame, group_cols: list[str], order_col: str, value: str,
                bucket: Column, name: str) -> DataFrame:
     """Sum of ``value`` over the group's rows with a smaller ``order_col``.
@@ -73,3 +63,27 @@ def sum_before(df: DataFrame, group_cols: list[str], order_col: str, value: str,
          .rowsBetween(Window.unboundedPreceding, -1))
     return (joined.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)) + F.col(_OFFSET))
             .drop(_BUCKET, _OFFSET))
+
+
+# Copies emitted per task when a collapsed group of identical rows is
+# expanded back; larger groups are cut into pieces of this size.
+COPIES_PER_PIECE = 100_000
+
+
+def expand_copies(df: DataFrame, copies: str, before: str, name: str, keys: list[str],
+                  piece: int = COPIES_PER_PIECE) -> DataFrame:
+    """One row per copy, numbered ``before + 1`` .. ``before + copies``.
+
+    A row standing for many identical copies is cut into pieces of at most
+    ``piece`` copies; the pieces are hash-partitioned on ``keys`` and the
+    piece index before they are expanded, so a huge group of copies is
+    generated by many tasks.
+    """
+    n_pieces = F.ceil(F.col(copies) / F.lit(piece)).cast("long")
+    pieces = df.where(F.col(copies) > 0).withColumn(
+        "__piece", F.explode(F.sequence(F.lit(0).cast("long"), n_pieces - 1)))
+    spread = pieces.repartition(*[F.col(k) for k in keys], F.col("__piece"))
+    first = F.col(before) + F.col("__piece") * piece + 1
+    last = F.least(F.col(before) + (F.col("__piece") + 1) * piece, F.col(before) + F.col(copies))
+    return (spread.withColumn(name, F.explode(F.sequence(first, last)))
+            .drop("__piece", copies, before))

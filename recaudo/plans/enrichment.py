@@ -46,7 +46,8 @@ DERIVED_COLUMNS = ["obligacion_num", "total_pagos", "num_pagos", *PHONE_COLUMNS,
 def phones_for_customers(phones: DataFrame, scope: list[str] | None = None,
                          phone_col: str = "telefono_1", per_type: int = 2) -> DataFrame:
     """Customer id with the first ``per_type`` mobiles and landlines."""
-    return phones_first_slots(phone_slots(valid_phones(phones, phone_col), scope), per_type, scope)
+    slots = phone_slots(valid_phones(phones, phone_col), scope, max_n=per_type)
+    return phones_first_slots(slots, per_type, scope)
 
 
 def enrich_obligations(obligations: DataFrame, payments: DataFrame, phones: DataFrame,

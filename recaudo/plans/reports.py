@@ -214,7 +214,7 @@ def phone_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def phones_two_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: the first two mobile and first two landline numbers."""
-    return phones_first_slots(rank_phone_slots(keep_valid_phones(tables.phones(spark, tables_dir))))
+    return phones_first_slots(rank_phone_slots(keep_valid_phones(tables.phones(spark, tables_dir)), max_n=2))
 
 
 def phones_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def collection_worklist(spark: SparkSession, tables_dir: str, per_band: int = 50
     at most ``per_band * salts`` survivors per band. Ties on balance are
     broken by customer id.
     """
-    contact = phones_first_slots(rank_phone_slots(keep_valid_phones(tables.phones(spark, tables_dir))))
+    contact = phones_first_slots(rank_phone_slots(keep_valid_phones(tables.phones(spark, tables_dir)), max_n=2))
     rows = _portfolio(spark, tables_dir).withColumn(
         "__salt", F.pmod(F.xxhash64("identificacion"), F.lit(salts)))
     order = [F.desc("saldo_total_cliente"), F.asc("identificacion")]

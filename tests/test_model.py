@@ -146,3 +146,16 @@ def test_binned_auc_close_to_exact(spark):
 def test_auc_absent_class_is_null(spark):
     df = spark.createDataFrame([(0, 0.2, 0), (0, 0.4, 0)], "target_pago int, probabilidad double, prediccion int")
     assert metrics.roc_auc(df).first()[0] is None
+
+
+def test_split_with_a_large_group_of_copies(spark):
+    # Made-up rows: one row repeated 3000 times among distinct ones.
+    rows = [("c", "o", 1.0, 0)] * 3000 + [(f"c{i}", f"o{i}", float(i), i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "identificacion string, obligacion string, x double, target_pago int")
+    split = stratified_split(df)
+    counts = {(r["target_pago"], r["conjunto"]): r["count"]
+              for r in split.groupBy("target_pago", "conjunto").count().collect()}
+    q = split_quotas({0: 3100, 1: 100}, 0.3)
+    assert counts[(0, "test")] == q[0] and counts[(1, "test")] == q[1]
+    assert counts[(0, "train")] == 3100 - q[0] and counts[(1, "train")] == 100 - q[1]
+    assert sorted(tuple(r)[:4] for r in split.collect()) == sorted(rows)

@@ -69,3 +69,21 @@ def test_phone_type_counts_sum_to_rows(spark, sf_small):
     assert counts.count() == 3
     total = counts.agg(F.sum("filas")).first()[0]
     assert total == spark.read.parquet(f"{sf_small}/telefonos.parquet").count()
+
+
+def test_repeated_number_gets_consecutive_slots(spark):
+    # One made-up number repeated many times for one customer.
+    rows = [("R", "7012345678", "CRM")] * 3000 + [("R", "7000000000", "CRM"), ("R", "7999999999", "CRM")]
+    df = spark.createDataFrame(rows, "identificacion string, telefono_1 string, fuente string")
+    got = sorted((r["telefono_limpio"], r["n"]) for r in phone_slots(valid_phones(df)).collect())
+    assert got[0] == ("7000000000", 1)
+    assert [n for _, n in got[1:]] == list(range(2, 3002))
+    first = phone_slots(valid_phones(df), max_n=2).collect()
+    assert sorted((r["telefono_limpio"], r["n"]) for r in first) == [("7000000000", 1), ("7012345678", 2)]
+
+
+def test_expand_copies_in_pieces(spark):
+    from recaudo.operators.ranking import expand_copies
+    df = spark.createDataFrame([("a", 10, 0), ("b", 3, 5), ("c", 0, 9)], "k string, copies long, before long")
+    got = sorted((r["k"], r["n"]) for r in expand_copies(df, "copies", "before", "n", ["k"], piece=4).collect())
+    assert got == [("a", i) for i in range(1, 11)] + [("b", 6), ("b", 7), ("b", 8)]
