@@ -47,13 +47,15 @@ def build_session(master: str | None = None, app_name: str = "recaudo",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created when unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    ``spark.checkpoint.dir`` when the cluster sets it, else the folder
+    already registered with the SparkContext; only when neither exists (a
+    local run) a private temporary folder is created and registered.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="recaudo-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
