@@ -1,0 +1,2 @@
+"""Readers and writers: Parquet project tables, delimited extracts and
+exports, and delivered text files held as a table of lines."""
