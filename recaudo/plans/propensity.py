@@ -139,15 +139,19 @@ def roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.roc_auc(propensity_scores_job(spark, tables_dir))
 
 
-def propensity_by_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model calibration per days-past-due band on the test rows: rows,
-    observed share with a payment and mean predicted probability."""
-    scored = fit(_prepared(spark, tables_dir)).scored_test
-    return scored.groupBy(delinquency_band("dias_mora").alias("rango_dias_mora")).agg(
+def calibration_by_band(scored_test: DataFrame) -> DataFrame:
+    """Per days-past-due band of scored test rows: rows, observed share with
+    a payment and mean predicted probability."""
+    return scored_test.groupBy(delinquency_band("dias_mora").alias("rango_dias_mora")).agg(
         F.count(F.lit(1)).alias("filas"),
         F.avg(F.col(LABEL).cast("double")).alias("proporcion_pago"),
         F.avg("probabilidad").alias("probabilidad_media"))
 
 
+def propensity_by_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model calibration per days-past-due band on the test rows."""
+    return calibration_by_band(fit(_prepared(spark, tables_dir)).scored_test)
+
+
 def roc_auc_binned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.roc_auc_binned(propensity_scores_job(spark, tables_dir))
