@@ -109,13 +109,15 @@ def slot_columns(valid: DataFrame, max_slots: int | None = None) -> list[str]:
     return names[0] + names[1]
 
 
-def phones_wide(valid: DataFrame, max_slots: int | None = 64) -> DataFrame:
+def phones_wide(valid: DataFrame, max_slots: int | None = None) -> DataFrame:
     """Pivot valid phones to one row per customer and one column per slot.
 
     Mobile slots come first, then landline slots, each group sorted as text
     (``celular_10`` before ``celular_2``). The slot list comes from the data
-    before the pivot, so the pivot needs no pass of its own to find values;
-    ``max_slots`` guards against a single customer widening every row.
+    before the pivot, so the pivot needs no pass of its own to find values.
+    One customer with many phones widens every row; callers who prefer an
+    error to a very wide table set ``max_slots`` (``phone_slots`` gives the
+    same data as one row per phone).
     """
     columns = slot_columns(valid, max_slots)
     if not columns:
