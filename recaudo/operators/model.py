@@ -29,13 +29,15 @@ TEST = "test"
 INTERCEPT = "intercepto"
 
 
-def model_input(enriched: DataFrame, features=FEATURES, on_null: str = "drop",
+def model_input(enriched: DataFrame, features=FEATURES, on_null: str = "error",
                 keys=("identificacion", "obligacion")) -> DataFrame:
     """Label and double features per enriched row.
 
     ``target_pago`` is 1 when the row counted at least one approved amount.
-    Rows with a missing feature are dropped (``on_null='drop'``) or make the
-    call fail (``on_null='error'``, which runs one counting job).
+    A missing feature makes the call fail by default (``on_null='error'``,
+    one counting job that stops at the first such row), because a fit on
+    silently dropped rows describes a different population; with
+    ``on_null='drop'`` those rows are left out.
     """
     rows = enriched.select(*keys, *[F.col(f).cast("double").alias(f) for f in features],
                            payment_label("num_pagos").alias(LABEL))

@@ -54,9 +54,16 @@ def aggregate_payments(payments: DataFrame, scope: list[str] | None = None,
     )
 
 
-def with_obligation_key(obligations: DataFrame, obligation_col: str = "obligacion") -> DataFrame:
-    """Add ``obligacion_num``: the first digit run of the obligation text."""
-    return obligations.withColumn("obligacion_num", extract_key(obligation_col))
+def with_obligation_key(obligations: DataFrame, obligation_col: str = "obligacion",
+                        strip_zeros: bool = False) -> DataFrame:
+    """Add ``obligacion_num``: the first digit run of the obligation text.
+
+    Leading zeros are kept by default, so ``TC-0500`` (key ``0500``) does not
+    match the canonical account ``500``; ``strip_zeros=True`` canonicalises
+    the key like the accounts, for sources whose texts pad account numbers.
+    """
+    key = extract_key(obligation_col)
+    return obligations.withColumn("obligacion_num", canonical_digits(key) if strip_zeros else key)
 
 
 def join_payments(obligations: DataFrame, totals: DataFrame,

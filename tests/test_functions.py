@@ -138,3 +138,10 @@ def test_normalize_text_matches_unicode_reference(spark, texts):
 @pytest.mark.parametrize("text", ["Crédito", "CRÉDITO", "credito", "  crédito  "])
 def test_case_and_accents_do_not_matter(spark, text):
     assert column(spark, [text], standardize_product) == ["CREDITO"]
+
+
+def test_obligation_key_can_drop_leading_zeros(spark):
+    from recaudo.operators.payments import with_obligation_key
+    df = spark.createDataFrame([("TC-0500",), ("OB-000-1",)], "obligacion string")
+    assert [r[1] for r in with_obligation_key(df).collect()] == ["0500", "000"]
+    assert [r[1] for r in with_obligation_key(df, strip_zeros=True).collect()] == ["500", "0"]

@@ -159,3 +159,16 @@ def test_split_with_a_large_group_of_copies(spark):
     assert counts[(0, "test")] == q[0] and counts[(1, "test")] == q[1]
     assert counts[(0, "train")] == 3100 - q[0] and counts[(1, "train")] == 100 - q[1]
     assert sorted(tuple(r)[:4] for r in split.collect()) == sorted(rows)
+
+
+def test_missing_feature_is_an_error_unless_dropped(spark):
+    from decimal import Decimal
+    from recaudo.operators.model import model_input
+    rows = [(f"c{i}", "o", Decimal(1), Decimal(2), None if i == 0 else Decimal(3), Decimal(4), i % 2)
+            for i in range(4)]
+    df = spark.createDataFrame(rows, "identificacion string, obligacion string, saldo_capital_mes decimal(18,2), "
+                                     "pago_minimo decimal(18,2), dias_mora decimal(18,2), "
+                                     "saldo_total_cliente decimal(28,2), num_pagos long")
+    with pytest.raises(ValueError):
+        model_input(df)
+    assert model_input(df, on_null="drop").count() == 3
