@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, LongType
 
-from recaudo.operators.audit import class_share
+from recaudo.operators.audit import class_share, table_shape
 from recaudo.operators.model import LABEL, model_input
 from recaudo.plans import propensity
 from recaudo.plans.enrichment import (
@@ -92,8 +92,7 @@ def run_propensity(enriched_rows: DataFrame, test_fraction=0.3, seed: int = 42,
     spark = enriched_rows.sparkSession
     distribution = class_share(
         enriched_rows.selectExpr(f"CAST(num_pagos > 0 AS INT) AS {LABEL}"), LABEL)
-    rows = model_input(enriched_rows, on_null="drop")
-    shape = (rows.count(), len(rows.columns))
+    shape = tuple(table_shape(model_input(enriched_rows, on_null="drop")).first())
     log.info("model input: %d rows, %d columns", *shape)
     prepared = propensity.prepare(enriched_rows, test_fraction, seed)
     fitted = propensity.fit(prepared, c, max_iter)
