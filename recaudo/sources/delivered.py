@@ -22,7 +22,7 @@ many tasks like any other table; the only per-file state is its header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recaudo.sources.delimited import NULL_TOKENS
@@ -169,3 +169,28 @@ def accepted(lines_with_header: DataFrame, kind: str, with_delivery: bool = Fals
     extra = ["entrega"] if with_delivery else []
     return rows.select(*extra, "archivo", "linea",
                        *[field_value(c).alias(c) for c in OUTPUT_COLUMNS[kind]])
+
+
+def lines_from_files(spark: SparkSession, root: str,
+                     pattern: str = "{EVOLUCION,PAGOS,TELEFONOS}.txt") -> DataFrame:
+    """The lines table ``(archivo, linea, contenido)`` of delivered files.
+
+    Reads every ``<root>/<delivery>/<file>`` matching ``pattern`` as bytes
+    and cuts it at line feeds, numbering lines from 1; ``archivo`` is the
+    path below ``root``. Latin-1 maps bytes one to one, so cutting the
+    decoded text and encoding it again keeps the bytes exactly. Each file is
+    read by one task: deliveries arrive as many moderate files.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(root))
+    prefix = root.rstrip("/") + "/"
+    text = F.decode(F.col("content"), "ISO-8859-1")
+    # A final line feed ends the last line; it does not start an empty one.
+    body = F.regexp_replace(text, "\n$", "")
+    relative = F.regexp_extract(F.col("path"), "([^/]+/[^/]+)$", 1)
+    exploded = files.select(
+        F.when(F.col("path").contains(prefix), F.substring_index(F.col("path"), prefix, -1))
+        .otherwise(relative).alias("archivo"),
+        F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+    return exploded.select("archivo", (F.col("pos") + 1).cast("long").alias("linea"),
+                           F.encode("line", "ISO-8859-1").alias("contenido"))

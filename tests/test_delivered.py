@@ -143,3 +143,22 @@ def test_load_report(spark, case):
     for valid, lineas, vacias, filas, rechazadas, _ in got.values():
         if valid:
             assert filas + rechazadas + vacias + 1 == lineas
+
+
+def test_lines_from_files_round_trip(spark, sf_small, tmp_path):
+    """Delivered files written from the lines table read back to the same lines."""
+    from recaudo.sources.delivered import lines_from_files
+    table = pq.read_table(os.path.join(sf_small, "lineas_archivo.parquet")).to_pylist()
+    files = defaultdict(dict)
+    for r in table:
+        files[r["archivo"]][r["linea"]] = bytes(r["contenido"])
+    for archivo, lines in files.items():
+        path = tmp_path / archivo
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"\n".join(lines[i] for i in sorted(lines)) + b"\n")
+    got = sorted((r["archivo"], r["linea"], bytes(r["contenido"]))
+                 for r in lines_from_files(spark, str(tmp_path)).collect())
+    assert got == sorted((r["archivo"], r["linea"], bytes(r["contenido"])) for r in table)
+    report = deliveries.delivery_load_report(spark, sf_small)
+    from_files = deliveries.load_report(deliveries.parse(lines_from_files(spark, str(tmp_path))))
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, from_files.collect()))
