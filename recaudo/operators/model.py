@@ -135,7 +135,7 @@ def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def fit_logistic(train: DataFrame, weights: DataFrame, features: list[str],
-                 label: str = LABEL, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-10):
+                 label: str = LABEL, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-8):
     """Weighted L2 logistic regression with an unpenalised intercept.
 
     ``weights`` is the ``class_weights`` table (one row per class, collected).
