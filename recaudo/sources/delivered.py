@@ -22,7 +22,7 @@ many tasks like any other table; the only per-file state is its header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recaudo.sources.delimited import NULL_TOKENS
@@ -175,22 +175,28 @@ def lines_from_files(spark: SparkSession, root: str,
                      pattern: str = "{EVOLUCION,PAGOS,TELEFONOS}.txt") -> DataFrame:
     """The lines table ``(archivo, linea, contenido)`` of delivered files.
 
-    Reads every ``<root>/<delivery>/<file>`` matching ``pattern`` as bytes
-    and cuts it at line feeds, numbering lines from 1; ``archivo`` is the
-    path below ``root``. Latin-1 maps bytes one to one, so cutting the
-    decoded text and encoding it again keeps the bytes exactly. Each file is
-    read by one task: deliveries arrive as many moderate files.
+    Reads every ``<root>/<delivery>/<file>`` matching ``pattern``;
+    ``archivo`` is ``<delivery>/<file>``. Files are split across tasks like
+    any text input: lines are cut at line feeds only, their bytes are kept
+    exactly (Latin-1 included; the text reader does not decode them) and
+    empty lines stay. Line numbers come from the reading order: within a
+    task rows follow the file, and a file's pieces are read by tasks in
+    file order, so each (file, task) segment is counted, the counts are
+    turned into starting offsets per file (a table of one row per segment)
+    and every row gets ``offset + position in segment + 1``.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(root))
-    prefix = root.rstrip("/") + "/"
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    # A final line feed ends the last line; it does not start an empty one.
-    body = F.regexp_replace(text, "\n$", "")
-    relative = F.regexp_extract(F.col("path"), "([^/]+/[^/]+)$", 1)
-    exploded = files.select(
-        F.when(F.col("path").contains(prefix), F.substring_index(F.col("path"), prefix, -1))
-        .otherwise(relative).alias("archivo"),
-        F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return exploded.select("archivo", (F.col("pos") + 1).cast("long").alias("linea"),
-                           F.encode("line", "ISO-8859-1").alias("contenido"))
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", pattern).text(root))
+    rows = raw.select(
+        F.regexp_extract(F.col("_metadata.file_path"), "([^/]+/[^/]+)$", 1).alias("archivo"),
+        F.spark_partition_id().alias("__task"),
+        F.monotonically_increasing_id().alias("__pos"),
+        F.col("value").cast("binary").alias("contenido"))
+    segments = rows.groupBy("archivo", "__task").agg(
+        F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.partitionBy("archivo").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = segments.select("archivo", "__task", "__start",
+                              F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
+    numbered = rows.join(offsets, ["archivo", "__task"])
+    linea = F.col("__offset") + (F.col("__pos") - F.col("__start")) + 1
+    return numbered.select("archivo", linea.cast("long").alias("linea"), "contenido")

@@ -156,9 +156,19 @@ def test_lines_from_files_round_trip(spark, sf_small, tmp_path):
         path = tmp_path / archivo
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(b"\n".join(lines[i] for i in sorted(lines)) + b"\n")
+    expect = sorted((r["archivo"], r["linea"], bytes(r["contenido"])) for r in table)
     got = sorted((r["archivo"], r["linea"], bytes(r["contenido"]))
                  for r in lines_from_files(spark, str(tmp_path)).collect())
-    assert got == sorted((r["archivo"], r["linea"], bytes(r["contenido"])) for r in table)
+    assert got == expect
+    # The same with every file cut into many small pieces read by many tasks.
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        pieces = lines_from_files(spark, str(tmp_path))
+        got = sorted((r["archivo"], r["linea"], bytes(r["contenido"])) for r in pieces.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expect
     report = deliveries.delivery_load_report(spark, sf_small)
     from_files = deliveries.load_report(deliveries.parse(lines_from_files(spark, str(tmp_path))))
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, from_files.collect()))
