@@ -15,7 +15,7 @@ import argparse
 import json
 
 from recaudo.plans.deliveries import run_delivery_enrichment
-from recaudo.session import build_session
+from recaudo.session import build_session, remove_work_paths
 from recaudo.sources.delivered import lines_from_files
 
 
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     print(json.dumps({"load_report": [r.asDict() for r in run.report.orderBy("archivo").collect()],
                       "rejected_lines": run.rejected.count(),
                       "exports": [run.csv_path, run.pipe_path]}, default=str))
+    remove_work_paths(spark)
 
 
 if __name__ == "__main__":

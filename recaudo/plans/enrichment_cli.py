@@ -16,7 +16,7 @@ import argparse
 import json
 
 from recaudo.plans.jobs import run_enrichment
-from recaudo.session import build_session
+from recaudo.session import build_session, remove_work_paths
 from recaudo.sources import delimited, tables
 
 
@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
                       "paid_preview": run.paid_preview,
                       "business_preview": run.business_preview,
                       "exports": [run.csv_path, run.pipe_path]}, default=str, ensure_ascii=False))
+    remove_work_paths(spark)
 
 
 if __name__ == "__main__":

@@ -14,7 +14,7 @@ import argparse
 import json
 
 from recaudo.plans.jobs import ENRICHED_TYPES, run_propensity
-from recaudo.session import build_session
+from recaudo.session import build_session, remove_work_paths
 from recaudo.sources.delimited import read_export
 
 
@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         "coefficients": [r.asDict() for r in run.coefficients.collect()],
         "metrics": [r.asDict() for r in run.metrics.collect()],
     }, default=str))
+    remove_work_paths(spark)
 
 
 if __name__ == "__main__":

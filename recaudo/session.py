@@ -61,11 +61,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Working folders handed out by this process, so a finished job can remove
+# exactly the intermediate tables it wrote and nothing else.
+_CREATED: list[str] = []
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     sep = "" if root.endswith("/") else "/"
-    return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.append(path)
+    return path
+
+
+def remove_work_paths(spark: SparkSession) -> None:
+    """Delete the working folders this process created with ``work_path``.
+
+    For the end of a job, once nothing will read its intermediate tables
+    again; results written to caller-given locations are not touched.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    while _CREATED:
+        path = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

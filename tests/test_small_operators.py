@@ -33,3 +33,16 @@ def test_canonical_keys_and_status_counts(spark):
     assert [r["cuenta"] for r in canonical_keys(df).collect()] == ["500", "0", "A01", None]
     counts = {r["estado_pago"]: r["filas"] for r in status_counts(df).collect()}
     assert counts == {"APROBADO": 1, "aprobado": 1, None: 2}
+
+
+def test_remove_work_paths_deletes_only_own_tables(spark, tmp_path):
+    import os
+    from recaudo.session import materialize, remove_work_paths
+    keep = str(tmp_path / "result")
+    spark.range(3).write.parquet(keep)
+    table = materialize(spark.range(5), "scratch")
+    path = table.inputFiles()[0].rsplit("/", 1)[0].removeprefix("file:")
+    assert os.path.isdir(path)
+    remove_work_paths(spark)
+    assert not os.path.exists(path)
+    assert spark.read.parquet(keep).count() == 3
