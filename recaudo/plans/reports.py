@@ -312,3 +312,29 @@ def collection_worklist(spark: SparkSession, tables_dir: str, per_band: int = 50
     return (top.join(contact, "identificacion", "left")
             .select("rango_mora_cliente", F.col("posicion").cast("int"), "identificacion",
                     "saldo_total_cliente", "max_dias_mora", "productos", "celular_1", "fijo_1"))
+
+
+# ---------------------------------------------------------- load delays
+
+LATE_LOAD_HOURS = 36
+
+
+def payment_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment channel: how long after payment the rows were loaded.
+
+    Over payment rows with a payment time: rows, mean delay in hours,
+    approximate median and 95th percentile (mergeable quantile sketches),
+    rows loaded more than 36 hours late, and the longest delay in days.
+    Sizes the lateness a payment stream must accept and flags late loads.
+    """
+    pay = tables.payments(spark, tables_dir).where(F.col("fecha_pago").isNotNull())
+    hours = (F.unix_micros("cargado_en") - F.unix_micros("fecha_pago")) / F.lit(3_600_000_000.0)
+    agg = pay.groupBy("canal").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.avg(hours).alias("retraso_medio_horas"),
+        F.percentile_approx(hours, [0.5, 0.95], 10000).alias("__q"),
+        F.count_if(hours > LATE_LOAD_HOURS).alias("tardios"),
+        (F.max(hours) / 24).alias("retraso_max_dias"))
+    return agg.select("canal", "filas", "retraso_medio_horas",
+                      F.col("__q")[0].alias("retraso_p50_horas"), F.col("__q")[1].alias("retraso_p95_horas"),
+                      "tardios", "retraso_max_dias")

@@ -145,3 +145,21 @@ def test_calibration_by_band(fitted):
     for k, v in expect.items():
         assert got[k]["proporcion_pago"] == pytest.approx(sum(t for t, _ in v) / len(v))
         assert got[k]["probabilidad_media"] == pytest.approx(sum(p for _, p in v) / len(v))
+
+
+def test_payment_delay_profile(spark, sf_mid):
+    hours = defaultdict(list)
+    for r in table(sf_mid, "pagos"):
+        if r["fecha_pago"] is not None:
+            hours[r["canal"]].append((r["cargado_en"] - r["fecha_pago"]).total_seconds() / 3600)
+    got = {r["canal"]: r for r in reports.payment_delay_profile(spark, sf_mid).collect()}
+    assert got.keys() == hours.keys()
+    for canal, h in hours.items():
+        row, values = got[canal], np.sort(np.array(h))
+        assert row["filas"] == len(h)
+        assert row["retraso_medio_horas"] == pytest.approx(values.mean())
+        assert row["tardios"] == int((values > 36).sum())
+        assert row["retraso_max_dias"] == pytest.approx(values.max() / 24)
+        for q, col in ((0.5, "retraso_p50_horas"), (0.95, "retraso_p95_horas")):
+            rank = np.searchsorted(values, row[col], side="right") / len(values)
+            assert abs(rank - q) <= 0.01
