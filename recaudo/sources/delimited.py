@@ -1,7 +1,9 @@
 """Delimited text readers and writers.
 
 Raw extracts arrive as Latin-1 text with a header: obligations and phones
-tab-separated, payments pipe-separated. The enriched table leaves as two
+tab-separated, payments pipe-separated; their readers apply the rules of
+delivered files (``sources.delivered``). ``read_extract`` is the plain
+Spark CSV reader for other delimited inputs. The enriched table leaves as two
 UTF-8 copies, comma- and pipe-separated; the pipe copy is the model's input
 and is read back with its types.
 
@@ -18,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from recaudo.sources.delivered import (
+    NULL_TOKENS,
+    OBLIGATIONS_FILE,
+    PAYMENTS_FILE,
+    PHONES_FILE,
+    read_extract_file,
+)
+
 LATIN_1 = "ISO-8859-1"
 
-# Text that a delimited extract uses for a missing value; each becomes null.
-NULL_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
 
 # Marker the reader uses for an unquoted empty field, so that it can be told
 # apart from quoted empty text.
@@ -104,20 +109,22 @@ def read_extract(spark: SparkSession, path: str, sep: str, required: list[str],
 
 
 def read_obligations(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated Latin-1 obligations extract."""
-    return read_extract(spark, path, "\t", ["identificacion", "obligacion", "saldo_capital_mes",
-                                            "pago_minimo", "dias_mora", "estado_cliente"])
+    """Tab-separated Latin-1 obligations extract, every column as text.
+
+    Follows the delivered-file rules (``sources.delivered``): header checked
+    first, over-long lines left out, null tokens as null.
+    """
+    return read_extract_file(spark, path, OBLIGATIONS_FILE)
 
 
 def read_payments(spark: SparkSession, path: str) -> DataFrame:
-    """Pipe-separated Latin-1 payments extract."""
-    return read_extract(spark, path, "|", ["cuenta", "pagos", "estado_pago"])
+    """Pipe-separated Latin-1 payments extract, every column as text."""
+    return read_extract_file(spark, path, PAYMENTS_FILE)
 
 
 def read_phones(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated Latin-1 phones extract; ``telefono_1`` becomes ``telefono``."""
-    return read_extract(spark, path, "\t", ["identificacion", "telefono"],
-                        renames={"telefono_1": "telefono"})
+    return read_extract_file(spark, path, PHONES_FILE)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str, max_records_per_file: int = 1_000_000,

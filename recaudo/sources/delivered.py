@@ -25,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recaudo.sources.delimited import NULL_TOKENS
 
 OBLIGATIONS_FILE = "EVOLUCION"
 PAYMENTS_FILE = "PAGOS"
@@ -49,6 +48,12 @@ OUTPUT_COLUMNS = {
     PHONES_FILE: ["identificacion", "telefono", "fuente"],
 }
 
+# Text that a delivered file uses for a missing value; each becomes null.
+NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 # Header renames applied after normalisation, per file kind.
 RENAMES = {PHONES_FILE: {"telefono_1": "telefono"}}
 
@@ -110,9 +115,12 @@ def _renamer(old: str, new: str):
     return rename
 
 
-def decoded_lines(lines: DataFrame) -> DataFrame:
-    """Lines with kind, delivery, decoded text and split fields."""
-    kind = file_kind(F.col("archivo"))
+def decoded_lines(lines: DataFrame, kind_override: str | None = None) -> DataFrame:
+    """Lines with kind, delivery, decoded text and split fields.
+
+    The kind comes from the file name unless ``kind_override`` names it.
+    """
+    kind = F.lit(kind_override) if kind_override else file_kind(F.col("archivo"))
     text = decoded_line(F.col("contenido"))
     return (lines.select("archivo", "linea", kind.alias("kind"), delivery_of(F.col("archivo")).alias("entrega"),
                          text.alias("texto"))
@@ -171,6 +179,49 @@ def accepted(lines_with_header: DataFrame, kind: str, with_delivery: bool = Fals
                        *[field_value(c).alias(c) for c in OUTPUT_COLUMNS[kind]])
 
 
+def read_extract_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Rows of one extract file of ``kind`` with every column of its header.
+
+    The rules of delivered files apply: the header is normalised and checked
+    before any row is read (a missing required column or a repeated name
+    raises), lines with more fields than the header are left out (see
+    ``rejected``), short lines are padded with nulls and missing-value tokens
+    become null. The file is read as splittable text; one header row reaches
+    the driver.
+    """
+    lines = _numbered_lines(spark.read.option("lineSep", "\n").text(path))
+    decoded = decoded_lines(lines, kind_override=kind)
+    header_table = headers(decoded)
+    found = header_table.collect()
+    if len(found) != 1:
+        raise ValueError(f"{path}: expected one file with a header line, found {len(found)}")
+    header = found[0]
+    if not header["valido"]:
+        raise ValueError(f"{path}: required columns missing: {list(header['faltantes'])}; "
+                         f"repeated columns: {list(header['repetidas'])}")
+    body = data_lines(decoded, header_table)
+    kept = body.where(F.col("campos") <= F.col("esperados"))
+    return kept.select(*[field_value(name).alias(name) for name in header["columnas"]])
+
+
+def _numbered_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of each file read by the text source (see
+    ``lines_from_files``)."""
+    rows = raw.select(
+        F.regexp_extract(F.col("_metadata.file_path"), "([^/]+/[^/]+)$", 1).alias("archivo"),
+        F.spark_partition_id().alias("__task"),
+        F.monotonically_increasing_id().alias("__pos"),
+        F.col("value").cast("binary").alias("contenido"))
+    segments = rows.groupBy("archivo", "__task").agg(
+        F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.partitionBy("archivo").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = segments.select("archivo", "__task", "__start",
+                              F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
+    numbered = rows.join(offsets, ["archivo", "__task"])
+    linea = F.col("__offset") + (F.col("__pos") - F.col("__start")) + 1
+    return numbered.select("archivo", linea.cast("long").alias("linea"), "contenido")
+
+
 def lines_from_files(spark: SparkSession, root: str,
                      pattern: str = "{EVOLUCION,PAGOS,TELEFONOS}.txt") -> DataFrame:
     """The lines table ``(archivo, linea, contenido)`` of delivered files.
@@ -187,16 +238,4 @@ def lines_from_files(spark: SparkSession, root: str,
     """
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", pattern).text(root))
-    rows = raw.select(
-        F.regexp_extract(F.col("_metadata.file_path"), "([^/]+/[^/]+)$", 1).alias("archivo"),
-        F.spark_partition_id().alias("__task"),
-        F.monotonically_increasing_id().alias("__pos"),
-        F.col("value").cast("binary").alias("contenido"))
-    segments = rows.groupBy("archivo", "__task").agg(
-        F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__rows"))
-    earlier = Window.partitionBy("archivo").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segments.select("archivo", "__task", "__start",
-                              F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
-    numbered = rows.join(offsets, ["archivo", "__task"])
-    linea = F.col("__offset") + (F.col("__pos") - F.col("__start")) + 1
-    return numbered.select("archivo", linea.cast("long").alias("linea"), "contenido")
+    return _numbered_lines(raw)

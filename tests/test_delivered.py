@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from recaudo.plans import deliveries
-from recaudo.sources.delimited import NULL_TOKENS
-from recaudo.sources.delivered import OUTPUT_COLUMNS, REQUIRED
+from recaudo.sources.delivered import NULL_TOKENS, OUTPUT_COLUMNS, REQUIRED
 
 SEP = {"EVOLUCION": "\t", "PAGOS": "|", "TELEFONOS": "\t"}
 

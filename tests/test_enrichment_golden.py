@@ -163,3 +163,14 @@ def test_missing_required_column_is_reported(spark, tmp_path):
     _write_latin1(path, ["CUENTA", "VALOR"], [("1", "$ 5")], "|")
     with pytest.raises(ValueError, match="estado_pago"):
         delimited.read_payments(spark, path)
+
+
+def test_extract_reader_leaves_out_long_lines(spark, tmp_path):
+    from recaudo.sources import delimited
+
+    path = str(tmp_path / "PAGOS.txt")
+    # Made-up lines: one too long, one short, one with a null token.
+    _write_latin1(path, ["CUENTA", "PAGOS", "ESTADO PAGO"],
+                  [("1", "$ 5", "APROBADO", "X"), ("2", "$ 6"), ("3", "NA", "APROBADO")], "|")
+    rows = sorted(tuple(r) for r in delimited.read_payments(spark, path).collect())
+    assert rows == [("2", "$ 6", None), ("3", None, "APROBADO")]
