@@ -174,3 +174,13 @@ def test_extract_reader_leaves_out_long_lines(spark, tmp_path):
                   [("1", "$ 5", "APROBADO", "X"), ("2", "$ 6"), ("3", "NA", "APROBADO")], "|")
     rows = sorted(tuple(r) for r in delimited.read_payments(spark, path).collect())
     assert rows == [("2", "$ 6", None), ("3", None, "APROBADO")]
+
+
+def test_repeated_header_is_reported(spark, tmp_path):
+    from recaudo.sources import delimited
+
+    path = str(tmp_path / "TELEFONOS.txt")
+    # Made-up header where two names collide after normalisation.
+    _write_latin1(path, ["IDENTIFICACION", "TELEFONO 1", " telefono_1 "], [("1", "7000000001", "x")], "\t")
+    with pytest.raises(ValueError, match="repeated columns: \\['telefono'\\]"):
+        delimited.read_phones(spark, path)
