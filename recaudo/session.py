@@ -7,12 +7,14 @@ broadcast of small join sides), UTC session time and the UI off.
 ``work_path`` hands out a fresh folder for intermediate tables, streaming
 checkpoints and exports. It lives under the shared folder named by
 ``spark.checkpoint.dir`` so every executor can reach it and lost executors
-can be recovered from it. Only when that setting is absent (a local run or a
-test) does it create a private temporary folder and register it.
+can be recovered from it. Only a local session may leave that setting out; it
+gets a private temporary folder. On a cluster each machine would write to a
+folder of its own, so there the setting is required.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -50,11 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     ``spark.checkpoint.dir`` when the cluster sets it, else the folder
-    already registered with the SparkContext; only when neither exists (a
-    local run) a private temporary folder is created and registered.
+    already registered with the SparkContext. Where neither exists, a session
+    on this machine alone gets a private temporary folder, any other raises
+    ``ValueError``.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="recaudo-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
