@@ -195,7 +195,8 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     groups = materialize(simhash_groups(docs, id_col, text_col), "simhash-groups")
     others = groups.where("id <> component_id").select(F.col("id").alias("__id"),
                                                        F.col("text_hash").alias("__hash"))
-    kept = docs.join(others, (F.col(id_col) == F.col("__id"))
+    # The list grows with the corpus, so the join is the same at every size.
+    kept = docs.join(others.hint("merge"), (F.col(id_col) == F.col("__id"))
                      & (F.xxhash64(text_col) == F.col("__hash")), "left_anti")
     again = materialize(groups.where("id = component_id").groupBy(F.col("id").alias("__id")).count()
                         .where("count > 1").select("__id"), "simhash-repeated")

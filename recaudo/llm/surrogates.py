@@ -9,12 +9,15 @@ so spellings of one entity get spellings of one surrogate. All surrogates
 are checked against each other and against all real entities; where two would
 coincide, one takes its next variant.
 
-Everything is built-in column functions. Only entities and their places are
-dealt between tasks; texts are cut and joined where they lie.
+Everything is built-in column functions. A surrogate's first variant is worked out
+in the row of the text; only the distinct entities are dealt between tasks for
+the check, and only the few that need a later variant are joined to their texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +52,11 @@ _PATTERNS = {
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(_PATTERNS.values()) + ")"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with ``value`` worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _part(kind: str, value: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
@@ -132,9 +140,14 @@ def _invented_name(kind: Column, identity: Column, draws: Column, variant: Colum
     return F.concat(stem, ending)
 
 
-def _surrogate(key: str) -> Column:
-    """The surrogate's identity from ``kind``, ``identity`` and ``variant``."""
-    kind, identity, draws = F.col("kind"), F.col("identity"), F.col("draws")
+def _surrogate(key: str, kind: Column, identity: Column, variant: Column) -> Column:
+    """The identity that takes the place of ``identity``."""
+    seed = F.concat_ws("\x1f", kind, identity, variant.cast("string"))
+    return _let(_draws(key, seed, F.length(identity) + 8 + variant),
+                lambda draws: _surrogate_from(kind, identity, variant, draws))
+
+
+def _surrogate_from(kind: Column, identity: Column, variant: Column, draws: Column) -> Column:
     octet = lambda i, low: (low + F.pmod(F.get(draws, F.lit(i)), F.lit(256 - low))).cast("string")
     local = F.substring_index(identity, "@", 1)
     host = F.array_join(F.transform(F.slice(draws, F.length(local) + 1, F.lit(8)),
@@ -145,11 +158,11 @@ def _surrogate(key: str) -> Column:
             # Addresses from 240 on are given to nobody.
             .when(kind == "address", F.concat_ws(".", octet(0, 240), octet(1, 0), octet(2, 0), octet(3, 0)))
             .when(kind.isin("letters", "digits"), _letters(identity, draws))
-            .otherwise(_invented_name(kind, identity, draws, F.col("variant"))))
+            .otherwise(_invented_name(kind, identity, draws, variant)))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """``(kind, identity, surrogate)``, one row for each distinct entity.
+    """``(kind, identity, surrogate, variant)``, one row for each distinct entity.
 
     No two entities of a kind share a surrogate and no surrogate is a real
     entity of the kind. Raises ``ValueError`` if a kind has no free variants.
@@ -159,13 +172,11 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     taken = real.select("kind", F.col("identity").alias("surrogate")).withColumn("real", F.lit(True))
     rank = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("variant", "identity"))
     for _ in range(MAX_VARIANTS):
-        seed = F.concat_ws("\x1f", "kind", "identity", F.col("variant").cast("string"))
-        drawn = table.withColumn("draws", _draws(key, seed, F.length("identity") + 8 + F.col("variant")))
-        made = drawn.withColumn("surrogate", _surrogate(key)).drop("draws")
+        made = table.withColumn("surrogate", _surrogate(key, F.col("kind"), F.col("identity"), F.col("variant")))
         checked = materialize(made.join(taken, ["kind", "surrogate"], "left").withColumn(
             "again", F.col("real").isNotNull() | (rank > 1)), "surrogates")
         if checked.where("again").isEmpty():
-            return checked.select("kind", "identity", "surrogate")
+            return checked.select("kind", "identity", "surrogate", "variant")
         table = checked.select("kind", "identity", (F.col("variant") + F.col("again").cast("int")).alias("variant"))
     raise ValueError("too many entities of one kind for distinct surrogates")
 
@@ -182,17 +193,20 @@ def _dressed(kind: Column, value: Column, surrogate: Column) -> Column:
             .otherwise(surrogate))
 
 
-def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with every entity in ``text_col`` replaced, and ``n_replaced``.
+def _first_variant(key: str, mention: Column) -> Column:
+    """The mention with every entity in it replaced by its first surrogate."""
+    new = lambda part: _dressed(part["kind"], part["value"], F.when(part["kind"] != "kept", _let(
+        _identity(part["kind"], part["value"]),
+        lambda identity: _surrogate(key, part["kind"], identity, F.lit(0)))))
+    return F.array_join(F.transform(_parts(mention), new), "")
 
-    Texts without entities, null ones included, stay as they are. Repeated
-    rows and equal texts get equal results; an empty table stays empty.
-    """
-    text = F.col(text_col)
-    # Two hashes together name a text, whatever its row's other columns hold.
-    names = [F.xxhash64(text), F.hash(text)]
+
+def _later_variants(docs: DataFrame, text: Column, key: str) -> DataFrame:
+    """``(__a, __b, __later)``: for texts with entities whose first surrogate
+    was taken, the new spelling of such mentions by their place."""
+    in_order = lambda at, value: F.transform(F.sort_array(F.collect_list(F.struct(at, value))), lambda x: x[value])
     found = materialize(
-        docs.select(*[n.alias(c) for n, c in zip(names, ("__a", "__b"))],
+        docs.select(F.xxhash64(text).alias("__a"), F.hash(text).alias("__b"),
                     F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("mentions"))
         .where(F.size("mentions") > 0).dropDuplicates(["__a", "__b"]), "mentions")
     places = found.select("__a", "__b", F.posexplode("mentions").alias("place", "mention"))
@@ -201,15 +215,29 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
         .select("mention", "at", "part.*").withColumn("identity", _identity(F.col("kind"), F.col("value"))),
         "mention-parts")
     table = surrogate_table(parts.where("kind <> 'kept'").select("kind", "identity"), key)
-    dressed = parts.join(table, ["kind", "identity"], "left").select(
-        "mention", "at", _dressed(F.col("kind"), F.col("value"), F.col("surrogate")).alias("new"))
-    in_order = lambda at, value: F.transform(F.sort_array(F.collect_list(F.struct(at, value))), lambda x: x[value])
-    spelled = materialize(dressed.groupBy("mention").agg(F.array_join(in_order("at", "new"), "").alias("new")),
-                          "mention-surrogates")
-    replaced = materialize(places.join(spelled, "mention").groupBy("__a", "__b").agg(
-        in_order("place", "new").alias("__new")), "text-surrogates")
-    joined = docs.join(replaced, (names[0] == F.col("__a")) & (names[1] == F.col("__b")), "left")
+    late = parts.join(table.where("variant > 0"), ["kind", "identity"], "left_semi").select("mention").distinct()
+    spelled = (parts.join(materialize(late, "late-mentions"), "mention").join(table, ["kind", "identity"], "left")
+               .withColumn("new", _dressed(F.col("kind"), F.col("value"), F.col("surrogate")))
+               .groupBy("mention").agg(F.array_join(in_order("at", "new"), "").alias("new")))
+    return materialize(places.join(materialize(spelled, "late-surrogates"), "mention").groupBy("__a", "__b").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "new"))).alias("__later")), "late-texts")
+
+
+def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with every entity in ``text_col`` replaced, and ``n_replaced``.
+
+    Texts without entities, null ones included, stay as they are. Repeated
+    rows and equal texts get equal results; an empty table stays empty.
+    """
+    text = F.col(text_col)
+    joined = docs.join(_later_variants(docs, text, key),
+                       (F.xxhash64(text) == F.col("__a")) & (F.hash(text) == F.col("__b")), "left")
+    found = joined.withColumn("__mentions", F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
+    new = F.transform("__mentions", lambda mention, i: F.coalesce(
+        F.element_at("__later", i), _first_variant(key, mention)))
+    made = found.withColumn("n_replaced", F.greatest(F.size("__mentions"), F.lit(0))).withColumn(
+        "__new", F.when(F.col("n_replaced") > 0, new))
     woven = F.array_join(F.transform(F.split(text, ENTITY, -1), lambda piece, i: F.concat(
         piece, F.coalesce(F.get("__new", i), F.lit("")))), "")
-    return joined.withColumn("n_replaced", F.coalesce(F.size("__new"), F.lit(0))).withColumn(
-        text_col, F.when(F.col("__new").isNotNull(), woven).otherwise(text)).select(*docs.columns, "n_replaced")
+    return made.withColumn(text_col, F.when(F.col("n_replaced") > 0, woven).otherwise(text)
+                           ).select(*docs.columns, "n_replaced")
