@@ -18,7 +18,7 @@ AMOUNT_TYPE = DecimalType(18, 2)
 
 # What may remain after cleaning: optional minus, digits with an optional
 # decimal part, or a bare decimal part.
-_NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

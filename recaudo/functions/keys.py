@@ -17,7 +17,7 @@ def canonical_digits(c: Column | str) -> Column:
     other than the digits 0-9 is returned unchanged, null stays null.
     """
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), F.regexp_replace(c, "^0+(?=[0-9])", "")).otherwise(c)
+    return F.when(c.rlike(r"^[0-9]+\z"), F.regexp_replace(c, "^0+(?=[0-9])", "")).otherwise(c)
 
 
 def extract_key(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ very many phones nor one number repeated very many times lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recaudo.functions.keys import canonical_digits
@@ -51,50 +51,47 @@ def sort_phones(valid: DataFrame) -> DataFrame:
 
 
 def phone_slots(valid: DataFrame, scope: list[str] | None = None,
-                bucket_prefix: int = SLOT_BUCKET_PREFIX, max_n: int | None = None) -> DataFrame:
+                bucket_prefix: int = SLOT_BUCKET_PREFIX) -> DataFrame:
     """Number each customer's phones within type and name their slots.
 
     ``n`` runs 1, 2, ... in ascending text order of ``telefono_limpio``;
     repeated numbers take consecutive slots; ``slot`` is the lowercase type,
     ``_`` and ``n``. Identical rows are first counted (so a number repeated
     very many times is one row), distinct numbers are ranked over
-    number-prefix buckets, and the copies are expanded back. ``max_n`` keeps
-    only the first slots of each type; by default every slot is kept.
+    number-prefix buckets, and the copies are expanded back.
     """
     scope = list(scope or [])
     group = [*scope, "identificacion", "tipo_telefono"]
     counts = valid.groupBy(*group, "telefono_limpio").agg(F.count(F.lit(1)).alias("__copies"))
     ranged = sum_before(counts, group, "telefono_limpio", "__copies",
                         bucket=F.substring("telefono_limpio", 1, bucket_prefix), name="__before")
-    if max_n is not None:
-        ranged = ranged.where(F.col("__before") < max_n).withColumn(
-            "__copies", F.least(F.col("__copies"), F.lit(max_n) - F.col("__before")))
     slots = expand_copies(ranged, "__copies", "__before", "n", [*group, "telefono_limpio"])
     return (slots.select(*group, "telefono_limpio", F.col("n").cast("int").alias("n"))
             .withColumn("slot", F.concat_ws("_", F.lower("tipo_telefono"), F.col("n").cast("string"))))
 
 
-def phones_first_slots(slots: DataFrame, per_type: int = 2,
-                       scope: list[str] | None = None) -> DataFrame:
+def first_phones(valid: DataFrame, per_type: int = 2, scope: list[str] | None = None) -> DataFrame:
     """One row per customer with the first ``per_type`` numbers of each type.
 
-    Columns ``celular_1..k`` then ``fijo_1..k``; a missing slot is null. The
-    column set is fixed, so this is a plain conditional aggregation with no
-    pass over the data to discover pivot values.
+    Columns ``celular_1..k`` then ``fijo_1..k``; a missing slot is null. Spark
+    keeps only the first rows of each group before the shuffle, so a customer
+    with very many phones is no burden.
     """
-    scope = list(scope or [])
-    names = [f"{t.lower()}_{i}" for t in (MOBILE, LANDLINE) for i in range(1, per_type + 1)]
-    kept = slots.where(F.col("n") <= per_type)
-    return kept.groupBy(*scope, "identificacion").agg(
-        *[F.max(F.when(F.col("slot") == name, F.col("telefono_limpio"))).alias(name) for name in names])
+    group = [*(scope or []), "identificacion"]
+    n = F.row_number().over(Window.partitionBy(*group, "tipo_telefono").orderBy("telefono_limpio"))
+    kept = valid.select(*group, "tipo_telefono", "telefono_limpio", n.alias("n")).where(F.col("n") <= per_type)
+    slots = [(kind, i) for kind in (MOBILE, LANDLINE) for i in range(1, per_type + 1)]
+    return kept.groupBy(*group).agg(*[
+        F.max(F.when((F.col("tipo_telefono") == kind) & (F.col("n") == i), F.col("telefono_limpio")))
+        .alias(f"{kind.lower()}_{i}") for kind, i in slots])
 
 
-def slot_columns(valid: DataFrame, max_slots: int | None = None) -> list[str]:
+def slot_columns(valid: DataFrame) -> list[str]:
     """Slot column names the data needs, mobiles first, each type sorted as text.
 
     The widest slot of a type is the largest number of valid phones of that
     type for one customer: a plain aggregate, of which two rows reach the
-    driver. Raises when the layout would be wider than ``max_slots``.
+    driver.
     """
     per_customer = valid.groupBy("identificacion", "tipo_telefono").agg(F.count(F.lit(1)).alias("k"))
     widest = {r["tipo_telefono"]: r["m"] for r in
@@ -102,24 +99,20 @@ def slot_columns(valid: DataFrame, max_slots: int | None = None) -> list[str]:
     names = []
     for kind in (MOBILE, LANDLINE):
         m = widest.get(kind) or 0
-        if max_slots is not None and m > max_slots:
-            raise ValueError(f"{kind} needs {m} slots, more than max_slots={max_slots}; "
-                             "use phone_slots for the long layout")
         names.append(sorted(f"{kind.lower()}_{i}" for i in range(1, m + 1)))
     return names[0] + names[1]
 
 
-def phones_wide(valid: DataFrame, max_slots: int | None = None) -> DataFrame:
+def phones_wide(valid: DataFrame) -> DataFrame:
     """Pivot valid phones to one row per customer and one column per slot.
 
     Mobile slots come first, then landline slots, each group sorted as text
     (``celular_10`` before ``celular_2``). The slot list comes from the data
     before the pivot, so the pivot needs no pass of its own to find values.
-    One customer with many phones widens every row; callers who prefer an
-    error to a very wide table set ``max_slots`` (``phone_slots`` gives the
-    same data as one row per phone).
+    One customer with many phones widens every row; ``phone_slots`` gives the
+    same data as one row per phone.
     """
-    columns = slot_columns(valid, max_slots)
+    columns = slot_columns(valid)
     if not columns:
         return valid.select("identificacion").distinct()
     return (phone_slots(valid).groupBy("identificacion").pivot("slot", columns)

@@ -65,8 +65,7 @@ def sum_before(df: DataFrame, group_cols: list[str], order_col: str, value: str,
             .drop(_BUCKET, _OFFSET))
 
 
-# Copies emitted per task when a collapsed group of identical rows is
-# expanded back; larger groups are cut into pieces of this size.
+# Copies that one task expands from a group of identical rows.
 COPIES_PER_PIECE = 100_000
 
 
@@ -74,19 +73,14 @@ def expand_copies(df: DataFrame, copies: str, before: str, name: str, keys: list
                   piece: int = COPIES_PER_PIECE) -> DataFrame:
     """One row per copy, numbered ``before + 1`` .. ``before + copies``.
 
-    Rows standing for at most ``piece`` copies expand where they are. A row
-    standing for more is cut into pieces of ``piece`` copies, and only those
-    pieces are hash-partitioned on ``keys`` and the piece index before they
-    expand, so a huge group of copies is generated by many tasks while the
-    common case adds no shuffle.
+    Every row is cut into pieces of at most ``piece`` copies, which are dealt
+    to tasks by ``keys`` and piece before they expand, so a huge group of
+    copies is generated by many tasks.
     """
-    small = df.where((F.col(copies) > 0) & (F.col(copies) <= piece)).withColumn(
-        name, F.explode(F.sequence(F.col(before) + 1, F.col(before) + F.col(copies))))
-    n_pieces = F.ceil(F.col(copies) / F.lit(piece)).cast("long")
-    pieces = df.where(F.col(copies) > piece).withColumn(
-        "__piece", F.explode(F.sequence(F.lit(0).cast("long"), n_pieces - 1)))
+    last_piece = F.ceil(F.col(copies) / F.lit(piece)).cast("long") - 1
+    pieces = df.where(F.col(copies) > 0).withColumn(
+        "__piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
     spread = pieces.repartition(*[F.col(k) for k in keys], F.col("__piece"))
     first = F.col(before) + F.col("__piece") * piece + 1
     last = F.least(F.col(before) + (F.col("__piece") + 1) * piece, F.col(before) + F.col(copies))
-    large = spread.withColumn(name, F.explode(F.sequence(first, last))).drop("__piece")
-    return small.unionByName(large).drop(copies, before)
+    return spread.withColumn(name, F.explode(F.sequence(first, last))).drop("__piece", copies, before)

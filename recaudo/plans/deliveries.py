@@ -65,7 +65,7 @@ def load_report(parsed: Parsed) -> DataFrame:
     agg = joined.groupBy("archivo").agg(
         F.coalesce(F.max("valido"), F.lit(False)).alias("valido"),
         F.count(F.lit(1)).alias("lineas"),
-        F.count_if((F.col("linea") > 1) & F.col("__empty")).alias("vacias"),
+        F.count_if("__empty").alias("vacias"),
         F.count_if(data & (F.col("__fields") <= F.col("__width"))).alias("filas"),
         F.count_if(data & (F.col("__fields") > F.col("__width"))).alias("rechazadas"),
         F.count_if(data & (F.col("__fields") < F.col("__width"))).alias("cortas"),

@@ -14,6 +14,8 @@ from __future__ import annotations
 import argparse
 import json
 
+from pyspark.sql import functions as F
+
 from recaudo.plans.deliveries import run_delivery_enrichment
 from recaudo.session import build_session, remove_work_paths
 from recaudo.sources.delivered import lines_from_files
@@ -28,8 +30,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master, "recaudo-deliveries")
     run = run_delivery_enrichment(lines_from_files(spark, args.deliveries), args.output)
-    print(json.dumps({"load_report": [r.asDict() for r in run.report.orderBy("archivo").collect()],
-                      "rejected_lines": run.rejected.count(),
+    totals = run.report.agg(F.count("*").alias("files"), F.count_if("valido").alias("valid_files"), *[
+        F.sum(c).alias(c) for c in ("lineas", "vacias", "filas", "rechazadas", "cortas")]).first()
+    print(json.dumps({"totals": totals.asDict(), "load_report": f"{args.output.rstrip('/')}/load_report",
                       "exports": [run.csv_path, run.pipe_path]}, default=str))
     remove_work_paths(spark)
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from recaudo.functions.rules import agreement_status, delinquency_band, minimum_payment_status
 from recaudo.operators.payments import aggregate_payments, join_payments, with_obligation_key
-from recaudo.operators.phones import phone_slots, phones_first_slots, valid_phones
+from recaudo.operators.phones import first_phones, valid_phones
 from recaudo.operators.portfolio import (
     attach_customer_figures,
     clean_obligations,
@@ -46,11 +46,10 @@ DERIVED_COLUMNS = ["obligacion_num", "total_pagos", "num_pagos", *PHONE_COLUMNS,
 def phones_for_customers(phones: DataFrame, scope: list[str] | None = None,
                          phone_col: str = "telefono_1", per_type: int = 2) -> DataFrame:
     """Customer id with the first ``per_type`` mobiles and landlines."""
-    slots = phone_slots(valid_phones(phones, phone_col), scope, max_n=per_type)
-    return phones_first_slots(slots, per_type, scope)
+    return first_phones(valid_phones(phones, phone_col), per_type, scope)
 
 
-def enrich_obligations(obligations: DataFrame, payments: DataFrame, phones: DataFrame,
+def enrich_obligations(obligations: DataFrame, payments: DataFrame, phones: DataFrame | None,
                        scope: list[str] | None = None, phone_col: str = "telefono_1") -> DataFrame:
     """One enriched row per obligation row.
 
@@ -59,13 +58,14 @@ def enrich_obligations(obligations: DataFrame, payments: DataFrame, phones: Data
     ``num_pagos``, ``celular_1``, ``celular_2``, ``fijo_1``, ``fijo_2``,
     ``tipo_cliente``, ``estado_origen``, ``saldo_total_cliente``,
     ``rango_dias_mora``, ``rango_mora_cliente``, ``cumple_pago_minimo``.
+    Without ``phones`` the phone columns are absent.
     """
     scope = list(scope or [])
     source_columns = [c for c in obligations.columns if c not in DERIVED_COLUMNS]
     rows = with_obligation_key(clean_obligations(obligations.select(*source_columns)))
     with_payments = join_payments(rows, aggregate_payments(payments, scope), scope)
 
-    contact = phones_for_customers(phones, scope, phone_col)
+    contact = None if phones is None else phones_for_customers(phones, scope, phone_col)
     portfolio = customer_portfolio(rows, scope)
     with_customer = attach_customer_figures(with_payments, portfolio, scope, extra=contact)
 
@@ -74,7 +74,8 @@ def enrich_obligations(obligations: DataFrame, payments: DataFrame, phones: Data
         "rango_dias_mora": delinquency_band("dias_mora"),
         "cumple_pago_minimo": minimum_payment_status("total_pagos", "pago_minimo"),
     })
-    return result.select(*source_columns, *DERIVED_COLUMNS)
+    derived = [c for c in DERIVED_COLUMNS if phones is not None or c not in PHONE_COLUMNS]
+    return result.select(*source_columns, *derived)
 
 
 def paid_rows(enriched: DataFrame) -> DataFrame:

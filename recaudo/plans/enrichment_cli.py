@@ -14,10 +14,14 @@ from __future__ import annotations
 
 import argparse
 import json
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from recaudo.plans.jobs import run_enrichment
 from recaudo.session import build_session, remove_work_paths
 from recaudo.sources import delimited, tables
+from recaudo.sources.delivered import OBLIGATIONS_FILE, PAYMENTS_FILE, PHONES_FILE, rejected_extract_lines
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -31,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, "recaudo-enrichment")
+    n_rejected = 0
     if args.tables:
         ob = tables.obligations(spark, args.tables)
         pay = tables.payments(spark, args.tables)
@@ -39,6 +44,11 @@ def main(argv: list[str] | None = None) -> None:
         ob = delimited.read_obligations(spark, args.obligations)
         pay = delimited.read_payments(spark, args.payments)
         ph = delimited.read_phones(spark, args.phones)
+        extracts = {OBLIGATIONS_FILE: args.obligations, PAYMENTS_FILE: args.payments, PHONES_FILE: args.phones}
+        rejected = reduce(DataFrame.unionByName, [
+            rejected_extract_lines(spark, path, kind) for kind, path in extracts.items()])
+        rejected.write.mode("overwrite").parquet(f"{args.output}/rejected_lines")
+        n_rejected = spark.read.parquet(f"{args.output}/rejected_lines").count()
     else:
         parser.error("give --tables or all of --obligations, --payments and --phones")
     phone_col = "telefono_1" if args.tables else "telefono"
@@ -46,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     print(json.dumps({"rows_with_payment": run.paid_rows,
                       "paid_preview": run.paid_preview,
                       "business_preview": run.business_preview,
+                      "rejected_lines": n_rejected,
                       "exports": [run.csv_path, run.pipe_path]}, default=str, ensure_ascii=False))
     remove_work_paths(spark)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, LongType
 
 from recaudo.operators.audit import class_share, table_shape
-from recaudo.operators.model import LABEL, model_input
+from recaudo.operators.model import LABEL
 from recaudo.plans import propensity
 from recaudo.plans.enrichment import (
     count_paid,
@@ -92,9 +92,9 @@ def run_propensity(enriched_rows: DataFrame, test_fraction=0.3, seed: int = 42,
     spark = enriched_rows.sparkSession
     distribution = class_share(
         enriched_rows.selectExpr(f"CAST(num_pagos > 0 AS INT) AS {LABEL}"), LABEL)
-    shape = tuple(table_shape(model_input(enriched_rows, on_null="drop")).first())
-    log.info("model input: %d rows, %d columns", *shape)
     prepared = propensity.prepare(enriched_rows, test_fraction, seed)
+    shape = tuple(table_shape(prepared.split.drop("conjunto")).first())
+    log.info("model input: %d rows, %d columns", *shape)
     fitted = propensity.fit(prepared, c, max_iter)
     return PropensityRun(distribution, shape, fitted.scores,
                          propensity.coefficient_table(spark, fitted), propensity.evaluate(fitted))

@@ -94,12 +94,12 @@ def evaluate(fitted: Fitted) -> DataFrame:
 # ------------------------------------------------ jobs over a tables folder
 
 def _prepared(spark: SparkSession, tables_dir: str) -> Prepared:
-    return prepare(reports.enriched(spark, tables_dir))
+    return prepare(reports.with_payments(spark, tables_dir))
 
 
 def model_input_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and the four double features per complete enriched row."""
-    return model_input(reports.enriched(spark, tables_dir), on_null="drop")
+    return model_input(reports.with_payments(spark, tables_dir), on_null="drop")
 
 
 def stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,12 +31,13 @@ from recaudo.operators.payments import (
 from recaudo.operators.phones import (
     classify_phones,
     phone_slots as rank_phone_slots,
-    phones_first_slots,
+    first_phones,
     phones_wide as pivot_phones,
     valid_phones as keep_valid_phones,
 )
 from recaudo.operators.portfolio import clean_obligations, customer_portfolio as portfolio_of
 from recaudo.plans.enrichment import enrich_obligations as enrich
+from recaudo.session import materialize
 from recaudo.sources import tables
 
 SUM_TYPE = audit.SUM_TYPE
@@ -214,7 +215,7 @@ def phone_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def phones_two_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: the first two mobile and first two landline numbers."""
-    return phones_first_slots(rank_phone_slots(keep_valid_phones(tables.phones(spark, tables_dir)), max_n=2))
+    return first_phones(keep_valid_phones(tables.phones(spark, tables_dir)))
 
 
 def phones_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,6 +265,11 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
                   tables.phones(spark, tables_dir))
 
 
+def with_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched table without contact numbers; phones are not read."""
+    return enrich(tables.obligations(spark, tables_dir), tables.payments(spark, tables_dir), None)
+
+
 # ---------------------------------------------------------- contact work
 
 def _customer_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +306,6 @@ def collection_worklist(spark: SparkSession, tables_dir: str, per_band: int = 50
     at most ``per_band * salts`` survivors per band. Ties on balance are
     broken by customer id.
     """
-    contact = phones_first_slots(rank_phone_slots(keep_valid_phones(tables.phones(spark, tables_dir)), max_n=2))
     rows = _portfolio(spark, tables_dir).withColumn(
         "__salt", F.pmod(F.xxhash64("identificacion"), F.lit(salts)))
     order = [F.desc("saldo_total_cliente"), F.asc("identificacion")]
@@ -309,7 +314,10 @@ def collection_worklist(spark: SparkSession, tables_dir: str, per_band: int = 50
         F.col("__r") <= per_band)
     top = first.withColumn("posicion", F.row_number().over(
         Window.partitionBy("rango_mora_cliente").orderBy(*order))).where(F.col("posicion") <= per_band)
-    return (top.join(contact, "identificacion", "left")
+    # Only the chosen customers' phones are ranked.
+    top = materialize(top, "worklist")
+    theirs = keep_valid_phones(tables.phones(spark, tables_dir)).join(top, "identificacion", "left_semi")
+    return (top.join(first_phones(theirs), "identificacion", "left")
             .select("rango_mora_cliente", F.col("posicion").cast("int"), "identificacion",
                     "saldo_total_cliente", "max_dias_mora", "productos", "celular_1", "fijo_1"))
 

@@ -2,8 +2,7 @@
 
 Raw extracts arrive as Latin-1 text with a header: obligations and phones
 tab-separated, payments pipe-separated; their readers apply the rules of
-delivered files (``sources.delivered``). ``read_extract`` is the plain
-Spark CSV reader for other delimited inputs. The enriched table leaves as two
+delivered files (``sources.delivered``). The enriched table leaves as two
 UTF-8 copies, comma- and pipe-separated; the pipe copy is the model's input
 and is read back with its types.
 
@@ -21,16 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from recaudo.sources.delivered import (
-    NULL_TOKENS,
     OBLIGATIONS_FILE,
     PAYMENTS_FILE,
     PHONES_FILE,
     read_extract_file,
 )
 
-LATIN_1 = "ISO-8859-1"
-
-
 # Marker the reader uses for an unquoted empty field, so that it can be told
 # apart from quoted empty text.
 _UNQUOTED_EMPTY = "\u0000"
@@ -80,34 +75,6 @@ def rename_columns(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in renames.items() if k in df.columns})
 
 
-def null_tokens_to_null(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
-    """Replace missing-value tokens by null in every string column."""
-    return df.withColumns({
-        f.name: F.when(F.col(f.name).isin(*tokens), F.lit(None)).otherwise(F.col(f.name))
-        for f in df.schema.fields if isinstance(f.dataType, StringType)
-    })
-
-
-def read_extract(spark: SparkSession, path: str, sep: str, required: list[str],
-                 encoding: str = LATIN_1, renames: dict[str, str] | None = None) -> DataFrame:
-    """Read a delimited extract with a header, every column as text.
-
-    Headers are normalised, ``renames`` applied, required columns checked
-    before any row is read, and missing-value tokens turned into null.
-    Splittable: large files are read by many tasks.
-    """
-    df = (spark.read.option("header", "true").option("sep", sep).option("encoding", encoding)
-          .option("quote", '"').option("escape", '"').option("inferSchema", "false")
-          .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(path))
-    df = rename_columns(normalize_headers(df), renames or {})
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"{path}: required columns missing: {missing}")
-    return null_tokens_to_null(df)
-
-
 def read_obligations(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated Latin-1 obligations extract, every column as text.
 

@@ -62,7 +62,8 @@ _SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
 def _split_pattern(sep: str) -> str:
     s = "\\t" if sep == "\t" else "\\" + sep
-    return f'(?:^|{s})("(?:[^"]++|"")*+"|[^{s}]*+)'
+    # Text after a closing quote belongs to the field.
+    return f'{s}("(?:[^"]++|"")*+"[^{s}]*+|[^{s}]*+)'
 
 
 def file_kind(archivo: Column) -> Column:
@@ -78,24 +79,30 @@ def delivery_of(archivo: Column) -> Column:
 
 def decoded_line(contenido: Column) -> Column:
     """Latin-1 text of the line without one trailing carriage return."""
-    return F.regexp_replace(F.decode(contenido, "ISO-8859-1"), "\r$", "")
+    return F.regexp_replace(F.decode(contenido, "ISO-8859-1"), r"\r\z", "")
 
 
 def split_fields(line: Column, kind: Column) -> Column:
-    """Fields of a line, quotes honoured and removed."""
-    raw = F.when(kind == PAYMENTS_FILE, F.regexp_extract_all(line, F.lit(_split_pattern("|")), 1)) \
-        .otherwise(F.regexp_extract_all(line, F.lit(_split_pattern("\t")), 1))
+    """Fields of a line, quotes honoured and removed.
+
+    A separator is put before the line, so that every field follows one and
+    no match is empty; an empty match would make the search skip a separator.
+    """
+    def fields(sep: str) -> Column:
+        return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_split_pattern(sep)), 1)
+
+    raw = F.when(kind == PAYMENTS_FILE, fields("|")).otherwise(fields("\t"))
 
     def unquote(f):
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.substr(f, F.lit(2), F.length(f) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        quoted = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
+        inner = F.replace(F.regexp_extract(f, quoted, 1), F.lit('""'), F.lit('"'))
+        return F.when(f.rlike(quoted), F.concat(inner, F.regexp_extract(f, quoted, 2))).otherwise(f)
     return F.transform(raw, unquote)
 
 
 def normalize_name(name: Column) -> Column:
     """Trim white space, lowercase, each space to ``_``; accents kept."""
-    trimmed = F.regexp_replace(name, f"^{_SPACE}+|{_SPACE}+$", "")
+    trimmed = F.regexp_replace(name, f"^{_SPACE}+|{_SPACE}+\\z", "")
     return F.replace(F.lower(trimmed), F.lit(" "), F.lit("_"))
 
 
@@ -179,18 +186,9 @@ def accepted(lines_with_header: DataFrame, kind: str, with_delivery: bool = Fals
                        *[field_value(c).alias(c) for c in OUTPUT_COLUMNS[kind]])
 
 
-def read_extract_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Rows of one extract file of ``kind`` with every column of its header.
-
-    The rules of delivered files apply: the header is normalised and checked
-    before any row is read (a missing required column or a repeated name
-    raises), lines with more fields than the header are left out (see
-    ``rejected``), short lines are padded with nulls and missing-value tokens
-    become null. The file is read as splittable text; one header row reaches
-    the driver.
-    """
-    lines = _numbered_lines(spark.read.option("lineSep", "\n").text(path))
-    decoded = decoded_lines(lines, kind_override=kind)
+def _extract_file(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, list[str]]:
+    """Lines and header of one extract file; raises if the header is invalid."""
+    decoded = decoded_lines(_numbered_lines(spark.read.option("lineSep", "\n").text(path)), kind_override=kind)
     header_table = headers(decoded)
     found = header_table.collect()
     if len(found) != 1:
@@ -199,9 +197,27 @@ def read_extract_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
     if not header["valido"]:
         raise ValueError(f"{path}: required columns missing: {list(header['faltantes'])}; "
                          f"repeated columns: {list(header['repetidas'])}")
-    body = data_lines(decoded, header_table)
+    return data_lines(decoded, header_table), header["columnas"]
+
+
+def read_extract_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Rows of one extract file of ``kind`` with every column of its header.
+
+    The rules of delivered files apply: the header is normalised and checked
+    before any row is read (a missing required column or a repeated name
+    raises), lines with more fields than the header are left to
+    ``rejected_extract_lines``, short lines are padded with nulls and
+    missing-value tokens become null. The file is read as splittable text; one
+    header row reaches the driver.
+    """
+    body, columns = _extract_file(spark, path, kind)
     kept = body.where(F.col("campos") <= F.col("esperados"))
-    return kept.select(*[field_value(name).alias(name) for name in header["columnas"]])
+    return kept.select(*[field_value(name).alias(name) for name in columns])
+
+
+def rejected_extract_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The over-long lines that ``read_extract_file`` leaves out."""
+    return rejected(_extract_file(spark, path, kind)[0])
 
 
 def _numbered_lines(raw: DataFrame) -> DataFrame:

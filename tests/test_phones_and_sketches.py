@@ -7,10 +7,9 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from recaudo.operators.phones import phone_slots, phones_wide, valid_phones
+from recaudo.operators.phones import first_phones, phone_slots, phones_wide, valid_phones
 from recaudo.plans import reports
 
 
@@ -42,8 +41,6 @@ def test_wide_layout_orders_slots_as_text(spark):
     wide = phones_wide(valid_phones(df))
     assert wide.columns == ["identificacion", "celular_1", "celular_10"] + [
         f"celular_{i}" for i in range(2, 10)] + ["fijo_1"]
-    with pytest.raises(ValueError):
-        phones_wide(valid_phones(df), max_slots=5)
 
 
 def test_no_valid_phone_gives_no_phone_columns(spark):
@@ -78,8 +75,8 @@ def test_repeated_number_gets_consecutive_slots(spark):
     got = sorted((r["telefono_limpio"], r["n"]) for r in phone_slots(valid_phones(df)).collect())
     assert got[0] == ("7000000000", 1)
     assert [n for _, n in got[1:]] == list(range(2, 3002))
-    first = phone_slots(valid_phones(df), max_n=2).collect()
-    assert sorted((r["telefono_limpio"], r["n"]) for r in first) == [("7000000000", 1), ("7012345678", 2)]
+    assert [tuple(r) for r in first_phones(valid_phones(df)).collect()] == [
+        ("R", "7000000000", "7012345678", None, None)]
 
 
 def test_expand_copies_in_pieces(spark):
