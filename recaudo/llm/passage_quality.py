@@ -147,7 +147,7 @@ def fit_model(figures: np.ndarray, first: np.ndarray, label: np.ndarray,
               steps: int = STEPS, seed: int = 7) -> PassageModel:
     """Train on all given documents at once (Adam, both labels weighing alike)."""
     rng = np.random.default_rng(seed)
-    center, scale = figures.mean(0), figures.std(0) + 1e-3
+    center, scale = figures.mean(0), figures.std(0) + np.float32(1e-3)
     weights = {k: rng.normal(0, 1 / np.sqrt(n[0]), n) if len(n) == 2 or k in ("weigh", "score") else np.zeros(n)
                for k, n in _SHAPES.items()}
     model = PassageModel(center, scale, {k: np.asarray(v, np.float32) for k, v in weights.items()})
@@ -198,14 +198,22 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit_model(np.concatenate(arrays), first, np.array([bag.label for bag in bags]))
 
 
+def text_scores(model: PassageModel, texts: list[bytes], at_once: int = 1000) -> np.ndarray:
+    """Score of each text, a thousand texts in memory at a time."""
+    scores = []
+    for i in range(0, len(texts), at_once):
+        owner, figures = passage_figures(texts[i:i + at_once])
+        scores.append(model.score(figures, _first_of_each(owner)))
+    return np.concatenate(scores).astype(np.float64)
+
+
 def scored(docs: DataFrame, model: PassageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text_hash, score)`` for every row; a null text counts as empty.
 
     The score is the probability of label 1, from 0 to 1.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        owner, figures = passage_figures(batch.column(2).to_pylist())
-        scores = model.score(figures, _first_of_each(owner)).astype(np.float64)
+        scores = text_scores(model, batch.column(2).to_pylist())
         return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(scores)],
                                           names=["id", "text_hash", "score"])
 
@@ -226,7 +234,6 @@ def accepted(docs: DataFrame, model: PassageModel, text_col: str = "text",
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [(text.as_py() or "").encode() for text in batch.column(place)]
-        owner, figures = passage_figures(texts)
-        return batch.filter(pa.array(model.score(figures, _first_of_each(owner)) >= threshold))
+        return batch.filter(pa.array(text_scores(model, texts) >= threshold))
 
     return map_batches(docs, run, docs.schema)

@@ -149,7 +149,8 @@ def apply_edits(trees: DataFrame, ranks: bytes) -> DataFrame:
     """New text, tree and counts from ``(doc_id, text, tree, edits)`` rows.
 
     ``edits`` is an array of ``(start, stop, text)``: characters ``start`` to
-    ``stop`` of the old text are replaced. The edits of a row must not overlap;
+    ``stop`` of the old text are replaced. The edits of a row must not overlap,
+    and additions at one place follow each other as given;
     positions outside the text mean its ends, and a null or empty array changes
     nothing. ``n_read_chars`` tells how much text was encoded again.
     """
@@ -159,7 +160,8 @@ def apply_edits(trees: DataFrame, ranks: bytes) -> DataFrame:
             tree, read = TokenTree(**tree), 0
             before = tree.n_tokens
             # From the last edit to the first, so that positions stay true.
-            for edit in sorted(edits or [], key=lambda e: (e["start"], e["stop"]), reverse=True):
+            in_order = sorted(edits or [], key=lambda e: (e["start"], e["stop"]))
+            for edit in reversed(in_order):
                 text, tree, seen = counter.edit(text, tree, edit["start"], edit["stop"], edit["text"] or "")
                 read += seen
             out.append((text, vars(tree), before, tree.n_tokens, read))
