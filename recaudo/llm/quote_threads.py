@@ -93,19 +93,23 @@ def answered_messages(parsed: DataFrame) -> DataFrame:
 
 
 def _roots(answers: DataFrame) -> DataFrame:
-    """``(thread, id, root, depth)`` by doubling the steps in every round."""
-    state = materialize(answers.select("thread", "id", F.col("parent").alias("root"), F.lit(1).alias("depth")),
-                        "answer-steps")
-    while True:
-        further = state.select("thread", F.col("id").alias("root"), F.col("root").alias("next"),
-                               F.col("depth").alias("more"))
-        moved = materialize(state.join(further, ["thread", "root"], "left").select(
-            "thread", "id", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")),
+    """``(thread, id, root, depth)`` by doubling the steps in every round.
+
+    Only messages that have not reached their root take part in a round.
+    """
+    onward = answers.select("thread", F.col("id").alias("root"), F.lit(False).alias("done"))
+    steps = answers.select("thread", "id", F.col("parent").alias("root"), F.lit(1).alias("depth"))
+    state = materialize(steps.join(onward, ["thread", "root"], "left").select(
+        "thread", "id", "root", "depth", F.coalesce("done", F.lit(True)).alias("done")), "answer-steps")
+    finished, active = state.where("done"), state.where("NOT done")
+    while not active.isEmpty():
+        known = finished.unionByName(active).select(
+            "thread", F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), "done")
+        state = materialize(active.drop("done").join(known, ["thread", "root"]).select(
+            "thread", "id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "done"),
             "answer-steps")
-        if moved.where("moved").isEmpty():
-            return moved.drop("moved")
-        state = moved.drop("moved")
+        finished, active = finished.unionByName(state.where("done")), state.where("NOT done")
+    return finished.drop("done")
 
 
 def quote_threads(messages: DataFrame, thread_col: str, id_col: str, sent_col: str,
