@@ -14,6 +14,7 @@ OBLIGATIONS = "obligaciones"
 PAYMENTS = "pagos"
 PHONES = "telefonos"
 FILE_LINES = "lineas_archivo"
+SNAPSHOTS = "cortes_mensuales"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -38,3 +39,7 @@ def phones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, FILE_LINES)
+
+
+def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, SNAPSHOTS)
