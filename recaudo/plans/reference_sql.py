@@ -262,3 +262,73 @@ SELECT r.rango_mora_cliente, CAST(r.posicion AS INTEGER) AS posicion, r.identifi
        r.saldo_total_cliente, r.max_dias_mora, r.productos, p.celular_1, p.fijo_1
 FROM ranked r LEFT JOIN two_slots p ON r.identificacion = p.identificacion
 WHERE r.posicion <= 50"""
+
+_CUTS = f"""
+cuts AS (
+  SELECT fecha_corte, {_canon('identificacion')} AS identificacion, obligacion,
+         NULLIF(regexp_extract(obligacion, '[0-9]+'), '') AS obligacion_num,
+         {_amount('saldo_capital_mes')} AS saldo_capital_mes, {_amount('pago_minimo')} AS pago_minimo,
+         {_amount('dias_mora')} AS dias_mora
+  FROM cortes_mensuales
+),
+dates AS (
+  SELECT fecha_corte, LAG(fecha_corte) OVER (ORDER BY fecha_corte) AS anterior,
+         LEAD(fecha_corte) OVER (ORDER BY fecha_corte) AS siguiente
+  FROM (SELECT DISTINCT fecha_corte FROM cortes_mensuales)
+),
+paid AS (
+  SELECT * FROM (
+    SELECT {_canon('cuenta')} AS cuenta, {_amount('pagos')} AS importe, CAST(fecha_pago AS DATE) AS dia,
+           CAST(cargado_en AS DATE) AS cargado
+    FROM pagos WHERE estado_pago = 'APROBADO' AND cuenta IS NOT NULL AND fecha_pago IS NOT NULL
+  ) WHERE importe IS NOT NULL
+)"""
+
+BALANCE_ROLLFORWARD_SQL = f"""
+WITH {_CUTS},
+balances AS (
+  SELECT fecha_corte, obligacion_num, SUM(COALESCE(saldo_capital_mes, 0)) AS saldo FROM cuts GROUP BY ALL
+),
+steps AS (
+  SELECT d.anterior, d.fecha_corte, o.obligacion_num, a.saldo AS antes, b.saldo AS ahora
+  FROM dates d CROSS JOIN (SELECT DISTINCT obligacion_num FROM cuts) o
+  LEFT JOIN balances a ON a.fecha_corte = d.anterior AND a.obligacion_num IS NOT DISTINCT FROM o.obligacion_num
+  LEFT JOIN balances b ON b.fecha_corte = d.fecha_corte AND b.obligacion_num IS NOT DISTINCT FROM o.obligacion_num
+  WHERE d.anterior IS NOT NULL
+)
+SELECT anterior AS fecha_anterior, fecha_corte, COALESCE(SUM(antes), 0) AS saldo_anterior,
+       COALESCE(SUM(ahora) FILTER (antes IS NULL), 0) AS saldo_nuevas,
+       COALESCE(SUM(antes) FILTER (ahora IS NULL), 0) AS saldo_retiradas,
+       COALESCE(SUM(ahora - antes) FILTER (ahora > antes), 0) AS aumentos,
+       COALESCE(SUM(antes - ahora) FILTER (ahora < antes), 0) AS disminuciones,
+       COALESCE(SUM(ahora), 0) AS saldo_actual,
+       (SELECT COALESCE(SUM(importe), 0) FROM paid p
+        WHERE p.dia > steps.anterior AND p.dia <= steps.fecha_corte
+          AND p.cuenta IN (SELECT obligacion_num FROM cuts c WHERE c.fecha_corte = steps.anterior
+                           AND obligacion_num IS NOT NULL)) AS pagado
+FROM steps GROUP BY anterior, fecha_corte"""
+
+MONTHLY_FEATURES_SQL = f"""
+WITH {_CUTS},
+customers AS (
+  SELECT fecha_corte, identificacion, COALESCE(SUM(saldo_capital_mes), 0) AS saldo_total_cliente
+  FROM cuts WHERE identificacion IS NOT NULL GROUP BY ALL
+),
+history AS (
+  SELECT d.fecha_corte, p.cuenta,
+         SUM(importe) FILTER (known AND dia >= d.fecha_corte - 29) AS pagado_30d,
+         COUNT(DISTINCT dia) FILTER (known AND dia >= d.fecha_corte - 29) AS dias_con_pago_30d,
+         SUM(importe) FILTER (known) AS pagado_90d, COUNT(DISTINCT dia) FILTER (known) AS dias_con_pago_90d,
+         BOOL_OR(dia > d.fecha_corte AND dia <= d.siguiente) AS paid_next
+  FROM dates d CROSS JOIN paid p,
+       LATERAL (SELECT dia BETWEEN d.fecha_corte - 89 AND d.fecha_corte AND cargado <= d.fecha_corte AS known)
+  GROUP BY ALL
+)
+SELECT c.fecha_corte, c.identificacion, c.obligacion, c.obligacion_num, c.saldo_capital_mes, c.pago_minimo,
+       c.dias_mora, s.saldo_total_cliente, COALESCE(pagado_30d, 0) AS pagado_30d,
+       COALESCE(dias_con_pago_30d, 0) AS dias_con_pago_30d, COALESCE(pagado_90d, 0) AS pagado_90d,
+       COALESCE(dias_con_pago_90d, 0) AS dias_con_pago_90d,
+       CASE WHEN d.siguiente IS NOT NULL THEN CAST(COALESCE(paid_next, false) AS INTEGER) END AS target_pago
+FROM cuts c JOIN dates d USING (fecha_corte)
+LEFT JOIN customers s ON s.fecha_corte = c.fecha_corte AND s.identificacion = c.identificacion
+LEFT JOIN history h ON h.fecha_corte = c.fecha_corte AND h.cuenta = c.obligacion_num"""

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("obligaciones", "pagos", "telefonos", "lineas_archivo")
+TABLES = ("obligaciones", "pagos", "telefonos", "lineas_archivo", "cortes_mensuales")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
