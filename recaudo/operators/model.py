@@ -16,7 +16,7 @@ from fractions import Fraction
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from recaudo.functions.rules import payment_label
@@ -134,21 +134,28 @@ def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
                          (n / (k * F.col("filas_train"))).cast("double").alias("peso"))
 
 
+def weight_of_class(classes: list[Row], label: str = LABEL) -> Column:
+    """Each row's weight, from the collected rows of ``class_weights``."""
+    return F.element_at(F.create_map(*[F.lit(x) for r in classes for x in (r[label], r["peso"])]), F.col(label))
+
+
 def fit_logistic(train: DataFrame, weights: DataFrame, features: list[str],
                  label: str = LABEL, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-8):
     """Weighted L2 logistic regression with an unpenalised intercept.
 
-    ``weights`` is the ``class_weights`` table (one row per class, collected).
+    ``weights`` is the ``class_weights`` table (one row per class, collected);
+    it must hold both classes, else ``ValueError`` is raised.
     Minimises ``0.5 * |w|^2 + C * sum(weight * log_loss)``. MLlib scales the
     loss by the total weight, so ``regParam = 1 / (C * total_weight)``;
     standardisation is off because the features come scaled. Returns the
     coefficients (in ``features`` order) and the intercept.
     """
     classes = weights.collect()
+    if len(classes) != 2:
+        raise ValueError("training rows must hold both classes")
     total_weight = sum(r["peso"] * r["filas_train"] for r in classes)
-    weight = F.create_map(*[F.lit(x) for r in classes for x in (r[label], r["peso"])])
     rows = train.select(*features, F.col(label).cast("double").alias("__label"),
-                        F.element_at(weight, F.col(label)).alias("__weight"))
+                        weight_of_class(classes, label).alias("__weight"))
     assembled = VectorAssembler(inputCols=list(features), outputCol="__features").transform(rows)
     lr = LogisticRegression(featuresCol="__features", labelCol="__label", weightCol="__weight",
                             maxIter=max_iter, regParam=1.0 / (c * total_weight), elasticNetParam=0.0,
