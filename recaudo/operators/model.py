@@ -4,9 +4,9 @@ Only bounded results reach the driver: class counts (one row per class),
 scaler statistics (two numbers per feature) and the fitted coefficients.
 Everything row-sized stays distributed. The split is exact and
 deterministic: rows are ordered within their class by a seeded hash of the
-whole row, and the first ``quota`` rows of each class go to test. Positions
-come from running sums over hash-prefix buckets of distinct rows, so neither
-a class nor a group of identical rows is ever gathered into one task.
+whole row, and the first ``quota`` rows of each class go to test. Only the
+rows next to the quota are ranked, so neither a class nor a group of identical
+rows is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from recaudo.functions.rules import payment_label
-from recaudo.operators.ranking import expand_copies, sum_before
+from recaudo.operators.ranking import expand_copies
+from recaudo.session import materialize
 
 FEATURES = ("saldo_capital_mes", "pago_minimo", "dias_mora", "saldo_total_cliente")
 LABEL = "target_pago"
@@ -75,33 +76,44 @@ def stratified_split(rows: DataFrame, test_fraction=0.3, seed: int = 42, label:
 
     Within each class, rows are ordered by a seeded hash of the whole row
     (ties broken by the row's values) and the first ``quota`` rows go to
-    test. Identical rows are counted first and ranked as one, ordered over
-    hash-prefix buckets, then expanded back with their share of test rows,
-    so neither a class nor a large group of copies is gathered in one task.
+    test. Row counts per class and hash prefix tell in which prefix the quota
+    is reached: only that one is ranked, all other rows are decided by their
+    prefix where they are. Identical rows are counted before they are ranked.
     Membership depends only on the rows' values and ``seed``, never on
     partitioning or order. A class with fewer than two rows is an error.
     """
-    counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    columns = rows.columns
+    hashed = rows.withColumn("__h", F.xxhash64(F.lit(seed), *columns)).withColumn(
+        "__prefix", F.shiftright("__h", 64 - bucket_bits))
+    sizes = materialize(hashed.groupBy(label, "__prefix").agg(F.count("*").alias("__n")), "split-sizes")
+    counts = {r[label]: r["n"] for r in sizes.groupBy(label).agg(F.sum("__n").alias("n")).collect()}
     small = {c: n for c, n in counts.items() if n < 2}
     if small:
         raise ValueError(f"every class needs at least two rows to split: {small}")
+
+    def of_class(values: dict) -> Column:
+        pairs = F.create_map(*[F.lit(x) for pair in values.items() for x in pair]).cast("map<int,long>")
+        return F.element_at(pairs, F.col(label).cast("int"))
+
     quotas = split_quotas(counts, test_fraction)
-    columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
-    hashed = distinct.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]))
-    ordered = hashed.withColumn("__order", F.struct("__h", *[F.col(c) for c in columns]))
-    ranged = sum_before(ordered, [label], "__order", "__copies",
-                        bucket=F.shiftright(F.col("__h"), 64 - bucket_bits), name="__before")
-    quota = F.element_at(F.create_map(*[F.lit(x) for c, q in quotas.items() for x in (c, q)]),
-                         F.col(label))
-    test_copies = F.greatest(F.lit(0), F.least(F.col("__copies"), quota - F.col("__before")))
-    parts = ranged.select(*columns, F.explode(F.array(
-        F.struct(F.lit(TEST).alias("conjunto"), test_copies.alias("__n")),
-        F.struct(F.lit(TRAIN).alias("conjunto"), (F.col("__copies") - test_copies).alias("__n")),
-    )).alias("__part")).select(*columns, "__part.conjunto", F.col("__part.__n").alias("__copies"),
-                               F.lit(0).cast("long").alias("__before"))
+    earlier = Window.partitionBy(label).rowsBetween(Window.unboundedPreceding, -1)
+    reached = sizes.withColumn("__before", F.coalesce(F.sum("__n").over(earlier.orderBy("__prefix")), F.lit(0))).where(
+        (F.col("__before") < of_class(quotas)) & (F.col("__before") + F.col("__n") >= of_class(quotas))).collect()
+    edge = of_class({r[label]: r["__prefix"] for r in reached})
+    missing = of_class({r[label]: quotas[r[label]] - r["__before"] for r in reached})
+
+    decided = hashed.where(~F.coalesce(F.col("__prefix") == edge, F.lit(False))).select(
+        *columns, F.when(F.col("__prefix") < edge, TEST).otherwise(TRAIN).alias("conjunto"))
+    ranked = hashed.where(F.col("__prefix") == edge).groupBy("__h", *columns).agg(
+        F.count("*").alias("__copies")).withColumn(
+        "__before", F.coalesce(F.sum("__copies").over(earlier.orderBy("__h", *columns)), F.lit(0)))
+    test_copies = F.greatest(F.lit(0), F.least(F.col("__copies"), missing - F.col("__before")))
+    parts = ranked.select(*columns, F.inline(F.array(
+        F.struct(F.lit(TEST).alias("conjunto"), test_copies.alias("__copies")),
+        F.struct(F.lit(TRAIN).alias("conjunto"), (F.col("__copies") - test_copies).alias("__copies")),
+    ))).withColumn("__before", F.lit(0).cast("long"))
     expanded = expand_copies(parts, "__copies", "__before", "__copy", [*columns, "conjunto"])
-    return expanded.drop("__copy")
+    return decided.unionByName(expanded.drop("__copy"))
 
 
 def scaler_statistics(train: DataFrame, features=FEATURES) -> dict[str, tuple[float, float]]:
