@@ -54,20 +54,28 @@ def drop_boilerplate(docs: DataFrame, site: Column, text_col: str = "text",
     site. Rows are neither dropped nor merged, and the columns are those of
     ``docs``; ``n_dropped_lines`` can be had from ``with_dropped_lines``.
     """
-    return with_dropped_lines(docs, site, text_col, max_share, min_pages).drop("n_dropped_lines")
+    return _with_cut(docs, site, text_col, max_share, min_pages).select(*docs.columns)
 
 
 def with_dropped_lines(docs: DataFrame, site: Column, text_col: str = "text",
                        max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """As ``drop_boilerplate``, with the number of lines cut from each text."""
+    """As ``drop_boilerplate``, with the number of lines cut from each text.
+
+    A column ``n_dropped_lines`` of ``docs`` is replaced.
+    """
+    columns = [c for c in docs.columns if c != "n_dropped_lines"]
+    return _with_cut(docs, site, text_col, max_share, min_pages).select(
+        *columns, F.col("__n_cut").alias("n_dropped_lines"))
+
+
+def _with_cut(docs: DataFrame, site: Column, text_col: str, max_share: float, min_pages: int) -> DataFrame:
+    """``docs`` with its texts cut, and the number of lines cut as ``__n_cut``."""
     repeated = materialize(
         site_boilerplate(docs, site, text_col, max_share, min_pages).select(
             F.col("site").alias("__site"), F.col("repeated").alias("__repeated")), "site-boilerplate")
     joined = docs.join(repeated, site.eqNullSafe(F.col("__site")), "left")
     kept = F.filter(_lines(F.col(text_col)),
                     lambda line: ~F.coalesce(F.array_contains("__repeated", _line_hash(line)), F.lit(False)))
-    dropped = joined.withColumn("__kept", kept)
-    cut = F.size(_lines(F.col(text_col))) - F.size("__kept")
-    return dropped.withColumn("n_dropped_lines", cut).withColumn(
-        text_col, F.when(F.col("n_dropped_lines") > 0, F.array_join("__kept", "\n")).otherwise(F.col(text_col))
-    ).select(*docs.columns, "n_dropped_lines")
+    n_cut = F.size(_lines(F.col(text_col))) - F.size("__kept")
+    return joined.withColumn("__kept", kept).withColumn("__n_cut", n_cut).withColumn(
+        text_col, F.when(F.col("__n_cut") > 0, F.array_join("__kept", "\n")).otherwise(F.col(text_col)))

@@ -180,8 +180,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("__id"), "__id").limit(TRAIN_DOCS)
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select(
-        "__id", "label", F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("__doc"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+    rows = texts.join(F.broadcast(chosen), F.col("__doc") == F.col("__id")).select("__id", "label", "text")
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, figures = passage_figures(batch.column(2).to_pylist())
