@@ -1,7 +1,8 @@
 """Boilerplate lines, found by how many of a site's pages carry them.
 
 A line that a site repeats on more than ``MAX_SHARE`` of its pages is part of
-the site, not of the page. Lines are compared by hash after trimming and
+the site, not of the page. Copies and near copies of a page, as SimHash groups
+them, count as one page: what only they share is their own text. Lines are compared by hash after trimming and
 joining white space. The repeated lines of a site are few by definition (a
 page's lines divided by the share), so they travel to the site's documents as
 one array and the texts are never taken apart into rows.
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recaudo.llm.simhash_groups import fingerprint_roots, fingerprints
 from recaudo.session import materialize
 
 MAX_SHARE = 0.01
@@ -30,16 +32,21 @@ def site_boilerplate(docs: DataFrame, site: Column, text_col: str = "text",
                      max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``(site, pages, repeated)``: each site's boilerplate lines, as hashes.
 
-    A line counts once per page. It is boilerplate on at least ``min_pages``
-    pages that make up more than ``max_share`` of the site. White lines never
-    are. Sites without such lines have no row.
+    A line counts once per page, and near copies within a site are one page.
+    It is boilerplate on at least ``min_pages`` pages that make up more than
+    ``max_share`` of the site. White lines never are. Sites without such lines
+    have no row.
     """
-    rows = docs.select(site.alias("site"), F.col(text_col).alias("text"))
     blank = F.xxhash64(F.lit(""))
-    hashed = rows.select("site", F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("lines"))
-    counted = hashed.select("site", F.explode("lines").alias("line")).where(F.col("line") != blank)
+    lines = F.array_distinct(F.transform(_lines(F.col(text_col)), _line_hash))
+    rows = docs.select(F.struct(site.alias("site"), lines.alias("lines")).alias("id"), F.col(text_col).alias("text"))
+    hashed = materialize(fingerprints(rows, "id", "text").select("id.site", "id.lines", "fingerprint"), "page-lines")
+    roots = fingerprint_roots(materialize(hashed.select("fingerprint").distinct(), "page-fingerprints"))
+    grouped = hashed.join(roots, "fingerprint")
+    counted = grouped.select("site", "root", F.explode("lines").alias("line")).where(F.col("line") != blank).distinct()
     counts = counted.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    pages = rows.groupBy(F.col("site").alias("__site")).agg(F.count("*").alias("pages"))
+    pages = (grouped.select(F.col("site").alias("__site"), "root").distinct()
+             .groupBy("__site").agg(F.count("*").alias("pages")))
     frequent = counts.join(pages, F.col("site").eqNullSafe(F.col("__site"))).where(
         F.col("n") > max_share * F.col("pages"))
     return frequent.groupBy("site", "pages").agg(F.collect_list("line").alias("repeated"))

@@ -162,6 +162,15 @@ def _links(prints: DataFrame, radius: int, shared: int) -> DataFrame:
     return dealt.repartition("task_group").mapInArrow(run, "a long, b long")
 
 
+def fingerprint_roots(distinct: DataFrame, radius: int = RADIUS, shared: int = SHARED) -> DataFrame:
+    """``distinct``, which has each ``fingerprint`` once, with its group's
+    ``root``: one fingerprint that stands for all that links connect."""
+    roots = (components(_links(distinct.select("fingerprint"), radius, shared))
+             .withColumnRenamed("node", "fingerprint"))
+    return materialize(distinct.join(roots, "fingerprint", "left")
+                       .withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint-roots")
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    radius: int = RADIUS, shared: int = SHARED) -> DataFrame:
     """``(id, text_hash, fingerprint, component_id)`` for every row of ``docs``.
@@ -176,10 +185,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = materialize(fingerprints(docs, id_col, text_col), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")),
                            "distinct-fingerprints")
-    roots = (components(_links(distinct.select("fingerprint"), radius, shared))
-             .withColumnRenamed("node", "fingerprint"))
-    rooted = materialize(distinct.join(roots, "fingerprint", "left")
-                         .withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint-roots")
+    rooted = fingerprint_roots(distinct, radius, shared)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = materialize(rooted.join(smallest, "root").select("fingerprint", "component_id"),
                         "fingerprint-groups")

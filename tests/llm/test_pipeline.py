@@ -64,6 +64,19 @@ def test_mix_holds_clean_documents_only(spark, tables):
     assert all("rights reserved" not in r.text for r in rows)
 
 
+def test_one_full_text_of_a_large_copy_group_survives(spark):
+    rng = random.Random(4)
+    frame = "\nAll rights reserved by this site"
+    text = "\n".join(prose(rng, 80) for _ in range(5))
+    near = [text.replace(word, "changed", 1) for word in rng.sample(text.split(), 20)]
+    rows = [(i, text + frame, "s0") for i in range(980)] + [(980 + i, t + frame, "s0") for i, t in enumerate(near)]
+    rows += [(2000 + i, prose(rng, 60) + frame, "s0") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cut = corpus_pipeline.cut_boilerplate(spark, docs, "")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_near_duplicates(spark, cut, "").collect()}
+    assert kept == {0: text} | {i: t.removesuffix(frame) for i, t, _ in rows if i >= 2000}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_clashing_columns(spark, tables, name, stage):
     rows = documents()[::3] + ODD + ODD[:3]
