@@ -182,32 +182,41 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id, null if it has none. Repeated rows stay repeated, an empty table
     gives an empty result, and other columns are not read.
     """
+    return _rooted_groups(docs, id_col, text_col, radius, shared).drop("root")
+
+
+def _rooted_groups(docs: DataFrame, id_col: str, text_col: str, radius: int = RADIUS,
+                   shared: int = SHARED) -> DataFrame:
+    """As ``simhash_groups``, with the ``root`` fingerprint of each group."""
     rows = materialize(fingerprints(docs, id_col, text_col), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")),
                            "distinct-fingerprints")
     rooted = fingerprint_roots(distinct, radius, shared)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = materialize(rooted.join(smallest, "root").select("fingerprint", "component_id"),
+    named = materialize(rooted.join(smallest, "root").select("fingerprint", "component_id", "root"),
                         "fingerprint-groups")
-    return rows.join(named, "fingerprint").select("id", "text_hash", "fingerprint", "component_id")
+    return rows.join(named, "fingerprint").select("id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that carry their group's smallest id, one for each.
+    """The rows of ``docs`` that carry their group's smallest id, one for each
+    group.
 
-    Rows without an id cannot be told apart and all stay. The columns are
-    those of ``docs``.
+    An id that stands for several groups keeps a row in each. Rows without an
+    id cannot be told apart and all stay. The columns are those of ``docs``.
     """
-    groups = materialize(simhash_groups(docs, id_col, text_col), "simhash-groups")
+    groups = materialize(_rooted_groups(docs, id_col, text_col), "simhash-groups")
     others = groups.where("id <> component_id").select(F.col("id").alias("__id"),
                                                        F.col("text_hash").alias("__hash"))
+    same = (F.col(id_col) == F.col("__id")) & (F.xxhash64(text_col) == F.col("__hash"))
     # The list grows with the corpus, so the join is the same at every size.
-    kept = docs.join(others.hint("merge"), (F.col(id_col) == F.col("__id"))
-                     & (F.xxhash64(text_col) == F.col("__hash")), "left_anti")
-    again = materialize(groups.where("id = component_id").groupBy(F.col("id").alias("__id")).count()
-                        .where("count > 1").select("__id"), "simhash-repeated")
+    kept = docs.join(others.hint("merge"), same, "left_anti")
+    texts = groups.where("id = component_id").groupBy("id", "root", "text_hash").count()
+    repeated = texts.groupBy("id", "root").agg(F.sum("count").alias("n")).where("n > 1")
+    again = materialize(texts.join(repeated, ["id", "root"]).select(
+        F.col("id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("root").alias("__root")),
+        "simhash-repeated")
     if again.isEmpty():
         return kept
-    same = F.col(id_col) == F.col("__id")
     return kept.join(again, same, "left_anti").unionByName(
-        kept.join(again, same, "left_semi").dropDuplicates([id_col]))
+        kept.join(again, same).dropDuplicates([id_col, "__root"]).select(*docs.columns))

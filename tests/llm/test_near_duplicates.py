@@ -92,3 +92,9 @@ def test_rows_without_or_with_repeated_ids(spark):
     kept = [r.doc_id for r in S.one_per_group(df).collect()]
     assert sorted(kept, key=str) == [1, 3, None, None]
     assert S.one_per_group(df.limit(0)).count() == 0
+
+
+def test_an_id_with_different_texts_keeps_each(spark):
+    one, other = ("one text about apples and pears in the garden", "quite another story of ships far out at sea")
+    df = spark.createDataFrame([(0, one), (0, other), (0, other), (3, other), (4, one)], "doc_id long, text string")
+    assert sorted(map(tuple, S.one_per_group(df).collect())) == [(0, one), (0, other)]

@@ -64,6 +64,13 @@ def test_mix_holds_clean_documents_only(spark, tables):
     assert all("rights reserved" not in r.text for r in rows)
 
 
+def test_both_texts_of_a_repeated_id_survive(spark):
+    rows = [r for r in documents()[::3] + ODD if r[0] == 0]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(r[1] for r in rows) and len(rows) == 2
+
+
 def test_one_full_text_of_a_large_copy_group_survives(spark):
     rng = random.Random(4)
     frame = "\nAll rights reserved by this site"
