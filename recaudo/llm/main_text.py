@@ -3,7 +3,9 @@
 A page's markup is stripped to lines, one for each block of text, in page
 order. What can only belong to the frame of a page (menus, headers, footers,
 sidebars, notices, adverts, forms, scripts, reader comments) leaves an empty
-line where it stood. The lengths of the lines in a sliding window are summed up,
+line where it stood. Words in class, id or role are only a hint: an element
+named like a part of the frame stays if it holds most of the page's text or its
+marked article. The lengths of the lines in a sliding window are summed up,
 links not counted: where the sums surge the article begins, where they dive for good it ends, and
 everything between is kept.
 
@@ -40,7 +42,7 @@ INLINE_TAGS = frozenset("""
     a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr
 """.split())
-# Words in class, id or role that name a part of the frame.
+# Words in class, id or role that hint at a part of the frame.
 FRAME_NAMES = frozenset("""
     ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
     nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar
@@ -60,25 +62,33 @@ _WORD = re.compile(r"[a-z]+")
 
 
 def _is_frame(name: str, rest: str) -> bool:
-    if name in FRAME_TAGS:
-        return True
-    if not rest or name in ("body", "html", "article", "main") and not rest.strip():
-        return False
-    if _HIDDEN.search(rest):
-        return True
-    if name in ("body", "html", "main"):
-        return False
-    return any(word in FRAME_NAMES for found in _NAMES.findall(rest)
-               for word in _WORD.findall("".join(found).lower()))
+    return name in FRAME_TAGS or bool(rest and _HIDDEN.search(rest))
+
+
+def _frame_names(name: str, rest: str) -> frozenset[str]:
+    """The names in class, id and role that hint at a part of the frame."""
+    if not rest or name in ("body", "html", "main"):
+        return frozenset()
+    return frozenset(token for found in _NAMES.findall(rest) for token in "".join(found).lower().split()
+                     if any(word in FRAME_NAMES for word in _WORD.findall(token)))
 
 
 class Line(NamedTuple):
     """A block of text. ``plain`` counts its characters outside links; ``part``
-    numbers the marked article that it is in, zero outside."""
+    numbers the marked article that it is in, ``named`` the innermost element
+    named like a part of the frame, both zero outside."""
 
     text: str
     plain: int
     part: int
+    named: int
+
+
+class Named(NamedTuple):
+    """An element named like a part of the frame, and the one around it."""
+
+    names: frozenset[str]
+    outer: int
 
 
 class OpenTag(NamedTuple):
@@ -86,13 +96,17 @@ class OpenTag(NamedTuple):
     frame: bool
     part: int
     link: bool
+    named: int
 
 
-def page_lines(page: str) -> list[Line]:
-    """The page's lines; a piece of the frame gives one without text."""
+def page_lines(page: str) -> tuple[list[Line], list[Named]]:
+    """The page's lines, and its elements named like parts of the frame; the
+    first of these stands for the page. A piece of the frame gives a line
+    without text."""
     lines: list[Line] = []
+    elements = [Named(frozenset(), 0)]
     held: list[str] = []
-    outside = OpenTag("", False, 0, False)
+    outside = OpenTag("", False, 0, False, 0)
     open_tags = [outside]
     parts = at = plain = 0
 
@@ -106,7 +120,7 @@ def page_lines(page: str) -> list[Line]:
         nonlocal plain
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            lines.append(Line(text, min(plain, len(text)), open_tags[-1].part))
+            lines.append(Line(text, min(plain, len(text)), open_tags[-1].part, open_tags[-1].named))
         held.clear()
         plain = 0
 
@@ -134,25 +148,63 @@ def page_lines(page: str) -> list[Line]:
         if tag["end"]:
             for depth in range(len(open_tags) - 1, 0, -1):
                 if open_tags[depth].name == name:
+                    if open_tags[depth - 1].named != open_tags[-1].named:
+                        end_line()
                     del open_tags[depth:]
                     break
         elif name not in VOID_TAGS and not tag["rest"].endswith("/"):
             if name == open_tags[-1].name and name in ("p", "li"):
                 open_tags.pop()
-            _, frame, part, link = open_tags[-1]
-            if not frame and _is_frame(name, tag["rest"]):
+            _, frame, part, link, named = open_tags[-1]
+            hidden = not frame and _is_frame(name, tag["rest"])
+            names = frozenset() if frame or hidden else _frame_names(name, tag["rest"])
+            if hidden or names:
                 end_line()
-                lines.append(Line("", 0, part))
+                lines.append(Line("", 0, part, named))
+            if names:
+                elements.append(Named(names, named))
+                named = len(elements) - 1
+            if hidden:
                 frame = True
             elif not frame and not part and (name in ("article", "main") or _MAIN_ROLE.search(tag["rest"])):
                 parts += 1
                 part = parts
-            open_tags.append(OpenTag(name, frame, part, link or name == "a"))
+            open_tags.append(OpenTag(name, frame, part, link or name == "a", named))
             if name in _RAW_TEXT:
                 end = _RAW_TEXT[name].search(page, at)
                 at = end.start() if end else len(page)
     end_line()
-    return lines
+    return lines, elements
+
+
+def without_frame(lines: list[Line], elements: list[Named]) -> list[Line]:
+    """``lines`` without those of elements that their names and the text
+    lengths show to be parts of the frame.
+
+    The element with most text of its own, marked articles first, holds the
+    article. It stays with all around it and those of the same names there.
+    """
+    marked = {line.part: line.named for line in lines if line.part and line.text}
+    only_marked = len(marked) == 1 or any(line.part and line.text and not line.named for line in lines)
+    own = [0] * len(elements)
+    for line in lines:
+        if line.part or not only_marked:
+            own[line.named] += line.plain
+    most = own.index(max(own))
+    if not only_marked and own[most] < SURGE_CHARS:
+        most = 0
+    stays, at = {0}, most
+    while at:
+        stays.add(at)
+        at = elements[at].outer
+    for i, element in enumerate(elements):
+        if element.names == elements[most].names and element.outer in stays:
+            stays.add(i)
+    kept = [line for line in lines if line.named in stays]
+    if most and sum(line.plain for line in kept if not line.part and not line.named) > own[most]:
+        # The mark may be a teaser's: it does not decide against longer text.
+        return [line._replace(part=0) for line in kept]
+    return kept
 
 
 def surge_and_dive(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> tuple[int, int]:
@@ -179,7 +231,7 @@ def surge_and_dive(lengths: list[int], window: int = WINDOW_LINES, surge: int =
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one to a line; empty if the page has no text."""
-    lines = page_lines(page or "")
+    lines = without_frame(*page_lines(page or ""))
     first, end = surge_and_dive([line.plain for line in lines])
     size: dict[int, tuple[int, int]] = {}
     for i, line in enumerate(lines):
