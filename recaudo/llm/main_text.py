@@ -29,6 +29,8 @@ from recaudo.llm.workers import map_batches
 WINDOW_LINES = 3
 #: A window of this many characters belongs to running text.
 SURGE_CHARS = 80
+#: So many lines without running text never end an article that goes on after them.
+GAP_LINES = 6
 
 # Elements whose content is never main text.
 FRAME_TAGS = frozenset("""
@@ -207,26 +209,41 @@ def without_frame(lines: list[Line], elements: list[Named]) -> list[Line]:
     return kept
 
 
+class Stretch(NamedTuple):
+    """Lines ``first`` to before ``end``, with ``total`` characters."""
+
+    first: int
+    end: int
+    total: int
+
+
 def surge_and_dive(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> tuple[int, int]:
     """First and past-the-end line of the stretch with most text.
 
     A stretch begins with the first line of a window whose sum reaches
-    ``surge`` and ends before the next window without any text. Without such
-    a window all lines are one stretch.
+    ``surge`` and ends before the next window without any text, unless text
+    surges again after a short gap. The more text on both sides, the longer a
+    gap may be: a line for each ``surge`` characters, ``GAP_LINES`` at least.
+    Without such a window all lines are one stretch.
     """
-    best, most, first, total = (0, len(lengths)), 0, None, 0
+    found: list[Stretch] = []
+    first, total = None, 0
     for i in range(len(lengths) + 1):
         block = sum(lengths[i:i + window])
         if first is None and block >= surge and lengths[i]:
             first, total = i, 0
-        if first is not None:
-            if block == 0:
-                if total > most:
-                    best, most = (first, i), total
-                first = None
-            else:
-                total += lengths[i]
-    return best
+        if first is None:
+            continue
+        if block:
+            total += lengths[i]
+            continue
+        last, first = Stretch(first, i, total), None
+        while found and last.first - found[-1].end <= max(GAP_LINES, min(found[-1].total, last.total) // surge):
+            before = found.pop()
+            last = Stretch(before.first, last.end, before.total + last.total)
+        found.append(last)
+    best = max(found, key=lambda stretch: stretch.total, default=Stretch(0, len(lengths), 0))
+    return best.first, best.end
 
 
 def main_text(page: str | None) -> str:
