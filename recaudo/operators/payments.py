@@ -54,6 +54,23 @@ def aggregate_payments(payments: DataFrame, scope: list[str] | None = None,
     )
 
 
+def latest_per_attempt(payments: DataFrame) -> DataFrame:
+    """The latest loaded row of each payment attempt; rows that share the
+    attempt's id and load time are copies."""
+    others = [c for c in payments.columns if c != "id_pago"]
+    latest = payments.groupBy("id_pago").agg(F.max_by(F.struct(*others), "cargado_en").alias("__v"))
+    return latest.select("id_pago", *[F.col(f"__v.{c}").alias(c) for c in others])
+
+
+def approved_attempts(payments: DataFrame) -> DataFrame:
+    """``(id_pago, cuenta, monto, fecha_pago)`` of the attempts whose latest
+    row is approved, with canonical account and parsed amount."""
+    rows = payments.select("id_pago", "cuenta", "pagos", "estado_pago", "fecha_pago", "cargado_en")
+    return filter_approved(latest_per_attempt(rows)).select(
+        "id_pago", canonical_digits("cuenta").alias("cuenta"), amount_column(payments, "pagos").alias("monto"),
+        "fecha_pago")
+
+
 def with_obligation_key(obligations: DataFrame, obligation_col: str = "obligacion",
                         strip_zeros: bool = False) -> DataFrame:
     """Add ``obligacion_num``: the first digit run of the obligation text.

@@ -332,3 +332,135 @@ SELECT c.fecha_corte, c.identificacion, c.obligacion, c.obligacion_num, c.saldo_
 FROM cuts c JOIN dates d USING (fecha_corte)
 LEFT JOIN customers s ON s.fecha_corte = c.fecha_corte AND s.identificacion = c.identificacion
 LEFT JOIN history h ON h.fecha_corte = c.fecha_corte AND h.cuenta = c.obligacion_num"""
+
+
+_ATTEMPTS = f"""
+attempts AS (
+  SELECT id_pago, {_canon('cuenta')} AS cuenta, {_amount('pagos')} AS monto, fecha_pago FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_pago ORDER BY cargado_en DESC) AS version FROM pagos
+  ) WHERE version = 1 AND estado_pago = 'APROBADO'
+)"""
+
+PAYMENT_ALLOCATION_SQL = f"""
+WITH {_ATTEMPTS}, {_ROWS.lstrip()},
+debts AS (
+  SELECT identificacion, obligacion_num, SUM(COALESCE(saldo_capital_mes, 0)) AS debe, MAX(dias_mora) AS dias_mora
+  FROM ob WHERE identificacion IS NOT NULL AND obligacion_num IS NOT NULL GROUP BY ALL
+),
+owners AS (SELECT obligacion_num AS cuenta, MIN(identificacion) AS identificacion FROM debts GROUP BY ALL),
+paid AS (
+  SELECT identificacion, id_pago, monto, SUM(monto) OVER (
+    PARTITION BY identificacion ORDER BY fecha_pago NULLS LAST, id_pago ROWS UNBOUNDED PRECEDING) AS hasta
+  FROM attempts JOIN owners USING (cuenta) WHERE monto > 0
+),
+owed AS (
+  SELECT identificacion, obligacion_num, debe, SUM(debe) OVER (
+    PARTITION BY identificacion ORDER BY dias_mora DESC NULLS LAST, obligacion_num ROWS UNBOUNDED PRECEDING) AS hasta
+  FROM debts WHERE debe > 0
+)
+SELECT p.id_pago, p.identificacion, d.obligacion_num,
+       CAST(LEAST(p.hasta, d.hasta) - GREATEST(p.hasta - monto, d.hasta - debe) AS DECIMAL(28,2)) AS asignado
+FROM paid p JOIN owed d ON p.identificacion = d.identificacion
+ AND p.hasta - monto < d.hasta AND d.hasta - debe < p.hasta"""
+
+PAYMENT_ASOF_SNAPSHOT_SQL = f"""
+WITH {_ATTEMPTS}, {_CUTS},
+states AS (
+  SELECT obligacion_num, fecha_corte, SUM(COALESCE(saldo_capital_mes, 0)) AS saldo, MAX(dias_mora) AS dias_mora
+  FROM cuts WHERE obligacion_num IS NOT NULL GROUP BY ALL
+)
+SELECT a.id_pago, a.cuenta, a.monto, a.fecha_pago, s.fecha_corte,
+       CASE WHEN s.fecha_corte IS NOT NULL THEN {_band('s.dias_mora')} END AS rango_dias_mora,
+       CAST(s.saldo AS DECIMAL(28,2)) AS saldo
+FROM attempts a LEFT JOIN states s ON s.obligacion_num = a.cuenta AND s.fecha_corte = (
+  SELECT MAX(e.fecha_corte) FROM states e
+  WHERE e.obligacion_num = a.cuenta AND e.fecha_corte < CAST(a.fecha_pago AS DATE))"""
+
+REPEATED_CHARGES_SQL = f"""
+WITH {_ATTEMPTS},
+marked AS (
+  SELECT *, COALESCE(fecha_pago > LAG(fecha_pago) OVER w + INTERVAL 24 HOURS, true) AS empieza
+  FROM attempts WHERE cuenta IS NOT NULL AND fecha_pago IS NOT NULL AND monto > 0
+  WINDOW w AS (PARTITION BY cuenta, monto ORDER BY fecha_pago)
+),
+runs AS (
+  SELECT *, COUNT(*) FILTER (empieza) OVER (PARTITION BY cuenta, monto ORDER BY fecha_pago, id_pago) AS serie
+  FROM marked
+)
+SELECT cuenta, monto, MIN(fecha_pago) AS desde, MAX(fecha_pago) AS hasta, COUNT(*) AS cargos,
+       CAST(monto * (COUNT(*) - 1) AS DECIMAL(38,2)) AS exceso
+FROM runs GROUP BY cuenta, monto, serie HAVING COUNT(*) > 1"""
+
+PAYMENT_STREAKS_SQL = f"""
+WITH {_CUTS.replace('cortes_mensuales', '(SELECT DATE \'2000-01-01\' AS fecha_corte, * FROM obligaciones)')},
+months AS (SELECT DISTINCT cuenta, year(dia) * 12 + month(dia) - 1 AS mes FROM paid),
+runs AS (
+  SELECT cuenta, COUNT(*) AS meses, MIN(mes) AS inicio, MAX(mes) AS fin FROM (
+    SELECT *, mes - row_number() OVER (PARTITION BY cuenta ORDER BY mes) AS serie FROM months
+  ) GROUP BY cuenta, serie
+)
+SELECT o.obligacion_num, CAST(COALESCE(SUM(meses), 0) AS INTEGER) AS meses_con_pago,
+       CAST(COALESCE(MAX(meses), 0) AS INTEGER) AS racha_maxima,
+       make_date(CAST(MAX({{'m': meses, 'i': inicio}}).i // 12 AS BIGINT),
+                 CAST(MAX({{'m': meses, 'i': inicio}}).i % 12 + 1 AS BIGINT), 1) AS inicio_racha_maxima,
+       CAST(COALESCE(MAX(meses) FILTER (fin = (SELECT MAX(mes) FROM months)), 0) AS INTEGER) AS racha_actual
+FROM (SELECT DISTINCT obligacion_num FROM cuts WHERE obligacion_num IS NOT NULL) o
+LEFT JOIN runs r ON r.cuenta = o.obligacion_num GROUP BY ALL"""
+
+ROLLING_COLLECTIONS_SQL = f"""
+WITH paid AS (
+  SELECT canal, CAST(fecha_pago AS DATE) AS dia, {_amount('pagos')} AS monto
+  FROM pagos WHERE estado_pago = 'APROBADO' AND fecha_pago IS NOT NULL
+)
+SELECT d.canal, d.dia, COUNT(*) AS pagos_30d, CAST(SUM(monto) AS DECIMAL(38,2)) AS total_30d,
+       MEDIAN(CAST(monto AS DOUBLE)) AS mediana_30d
+FROM (SELECT DISTINCT canal, dia FROM paid WHERE monto IS NOT NULL) d
+JOIN paid p ON p.canal IS NOT DISTINCT FROM d.canal AND p.dia BETWEEN d.dia - 29 AND d.dia
+WHERE monto IS NOT NULL GROUP BY ALL"""
+
+HEAVY_ACCOUNTS_SQL = f"""
+WITH {_TOTALS}
+SELECT cuenta, total_pagos, num_pagos, CAST(total_pagos AS DOUBLE) / CAST(todo AS DOUBLE) AS participacion
+FROM totals, (SELECT SUM(total_pagos) AS todo FROM totals) WHERE todo > 0 AND total_pagos * 1000 > todo"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH {_CUTS},
+sides AS (
+  SELECT d.anterior, d.fecha_corte, 1 AS signo, c.* EXCLUDE (fecha_corte)
+  FROM cortes_mensuales c JOIN dates d ON d.fecha_corte = c.fecha_corte WHERE d.anterior IS NOT NULL
+  UNION ALL BY NAME
+  SELECT d.anterior, d.fecha_corte, -1 AS signo, c.* EXCLUDE (fecha_corte)
+  FROM cortes_mensuales c JOIN dates d ON d.anterior = c.fecha_corte
+),
+marked AS (
+  SELECT *, BOOL_OR(signo = 1) OVER w AS esta, BOOL_OR(signo = -1) OVER w AS estaba FROM sides
+  WINDOW w AS (PARTITION BY fecha_corte, obligacion)
+)
+SELECT anterior AS fecha_anterior, fecha_corte,
+       CASE WHEN NOT estaba THEN 'ALTA' WHEN NOT esta THEN 'BAJA' ELSE 'CAMBIO' END AS cambio,
+       identificacion, obligacion, saldo_capital_mes, pago_minimo, dias_mora, estado_cliente, producto,
+       CAST(SUM(signo) AS BIGINT) AS copias
+FROM marked GROUP BY ALL HAVING SUM(signo) <> 0"""
+
+BAND_FLOW_SETS_SQL = f"""
+WITH {_CUTS},
+bands AS (
+  SELECT fecha_corte, identificacion, {_band('MAX(dias_mora)')} AS rango
+  FROM cuts WHERE identificacion IS NOT NULL GROUP BY fecha_corte, identificacion
+),
+members AS (
+  SELECT DISTINCT a.fecha_corte AS desde, b.fecha_corte AS hasta, rango, identificacion
+  FROM dates a JOIN dates b ON a.fecha_corte <= b.fecha_corte
+  JOIN bands c ON c.fecha_corte BETWEEN a.fecha_corte AND b.fecha_corte
+),
+pairs AS (
+  SELECT a.desde, a.hasta, a.rango AS rango_a, b.rango AS rango_b
+  FROM (SELECT DISTINCT desde, hasta, rango FROM members) a
+  JOIN (SELECT DISTINCT desde, hasta, rango FROM members) b USING (desde, hasta) WHERE a.rango <> b.rango
+)
+SELECT p.desde, p.hasta, p.rango_a, p.rango_b, COUNT(*) AS clientes_a, COUNT(m.identificacion) AS en_ambos,
+       COUNT(*) - COUNT(m.identificacion) AS solo_a
+FROM pairs p JOIN members a ON a.desde = p.desde AND a.hasta = p.hasta AND a.rango = p.rango_a
+LEFT JOIN members m ON m.desde = p.desde AND m.hasta = p.hasta AND m.rango = p.rango_b
+ AND m.identificacion = a.identificacion
+GROUP BY ALL"""
