@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.llm import (benchmark_templates, host_rules, line_frequency, main_text, passage_quality, simhash_groups,
-                         source_mixing, surrogates)
+from recaudo.llm import (benchmark_templates, host_rules, line_frequency, main_text, passage_quality, ranked_search,
+                         sequence_packing, simhash_groups, source_mixing, surrogates)
+from recaudo.llm.token_trees import read_ranks
 from recaudo.session import materialize
 from recaudo.sources.tables import load_table
 
@@ -19,6 +20,8 @@ from recaudo.sources.tables import load_table
 HELD_OUT = 2
 #: Stands in for the secret that a deployment passes to ``with_surrogates``.
 SURROGATE_KEY = "change me"
+#: Token id that ends every document in a packed sequence.
+END_ID = 2
 
 
 def _held_out(doc_id: str) -> Column:
@@ -88,3 +91,16 @@ def private_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with personal data replaced by surrogates."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.with_surrogates(docs, key=SURROGATE_KEY)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per piece of a document, its place in a training sequence and a checksum
+    of its token ids."""
+    pieces = sequence_packing.token_pieces(load_table(spark, tables_dir, "documents"), read_ranks(), END_ID)
+    return sequence_packing.packed(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark question, the documents that share most with it."""
+    return ranked_search.ranked_documents(load_table(spark, tables_dir, "documents"),
+                                          load_table(spark, tables_dir, "benchmark"))
