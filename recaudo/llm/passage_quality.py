@@ -23,12 +23,16 @@ from pyspark.sql import functions as F
 
 from recaudo.llm.text_arrays import mixed, parts, run_bounds, run_hashes
 from recaudo.llm.workers import map_batches
+from recaudo.session import materialize
 
 PASSAGE_BYTES = 1000
-#: Most labelled documents that a model is trained on, chosen by hash, and most
-#: passages of each, evenly spaced. Scoring has no such bounds.
+#: Most labelled documents that a model is trained on, chosen by hash. All their
+#: passages count, so fewer are taken where their figures would exceed so many
+#: bytes. Scoring has no such bounds.
 TRAIN_DOCS = 3000
-TRAIN_PASSAGES = 64
+TRAIN_BYTES = 256 << 20
+#: Passages whose gradients are worked out at once.
+STEP_PASSAGES = 1 << 14
 WIDTH = 24
 STEPS = 120
 RATE = 0.03
@@ -145,20 +149,30 @@ def undecided_model() -> PassageModel:
 
 def fit_model(figures: np.ndarray, first: np.ndarray, label: np.ndarray,
               steps: int = STEPS, seed: int = 7) -> PassageModel:
-    """Train on all given documents at once (Adam, both labels weighing alike)."""
+    """Train on all given documents (Adam, both labels weighing alike).
+
+    Every step sums the gradients of all documents, a few at a time.
+    """
     rng = np.random.default_rng(seed)
     center, scale = figures.mean(0), figures.std(0) + np.float32(1e-3)
     weights = {k: rng.normal(0, 1 / np.sqrt(n[0]), n) if len(n) == 2 or k in ("weigh", "score") else np.zeros(n)
                for k, n in _SHAPES.items()}
     model = PassageModel(center, scale, {k: np.asarray(v, np.float32) for k, v in weights.items()})
-    x = ((figures - center) / scale).astype(np.float32)
+    # Documents that begin in the same stretch of passages are taken together.
+    groups = np.split(np.arange(len(first)), np.flatnonzero(np.diff(first // STEP_PASSAGES)) + 1)
+    ends = np.append(first, len(figures))
     share = np.clip(label.mean(), 1e-3, 1 - 1e-3)
     importance = np.where(label == 1, 0.5 / share, 0.5 / (1 - share)) / len(label)
     mean = {k: 0.0 for k in weights}
     square = {k: 0.0 for k in weights}
     for step in range(1, steps + 1):
-        for k, g in model._gradients(x, first, label, importance).items():
-            g = g + 1e-4 * model.weights[k]
+        total = {k: 1e-4 * w for k, w in model.weights.items()}
+        for group in groups:
+            start, end = ends[group[0]], ends[group[-1] + 1]
+            x = ((figures[start:end] - center) / scale).astype(np.float32)
+            for k, g in model._gradients(x, first[group] - start, label[group], importance[group]).items():
+                total[k] = total[k] + g
+        for k, g in total.items():
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.999 * square[k] + 0.001 * g ** 2
             change = mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
@@ -172,7 +186,7 @@ def _first_of_each(owner: np.ndarray) -> np.ndarray:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality") -> PassageModel:
-    """Fit a model on a bounded sample of the labelled documents.
+    """Fit a model on a bounded number of labelled documents, each as a whole.
 
     ``labels`` has one row per id; rows with a null id or label are left out.
     Without any labelled document the model scores one half.
@@ -185,12 +199,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, figures = passage_figures(batch.column(2).to_pylist())
-        bags = [bag[np.linspace(0, len(bag) - 1, min(len(bag), TRAIN_PASSAGES)).astype(int)].tobytes()
-                for bag in np.split(figures, _first_of_each(owner)[1:])]
+        bags = [bag.tobytes() for bag in np.split(figures, _first_of_each(owner)[1:])]
         return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bags, pa.binary())],
                                           names=["id", "label", "figures"])
 
-    bags = sorted(map_batches(rows, encode, "id long, label int, figures binary").collect())
+    kind = chosen.schema["__id"].dataType.simpleString()
+    encoded = materialize(map_batches(rows, encode, f"id {kind}, label int, figures binary"), "training-passages")
+    sizes = encoded.select("id", F.octet_length("figures").alias("size")).orderBy(F.xxhash64("id"), "id").collect()
+    within = [row.id for row, total in zip(sizes, np.cumsum([row.size for row in sizes])) if total <= TRAIN_BYTES]
+    bags = sorted(encoded.where(F.col("id").isin(within or [sizes[0].id])).collect()) if sizes else []
     if not bags:
         return undecided_model()
     arrays = [np.frombuffer(bag.figures, np.float32).reshape(-1, FIGURES) for bag in bags]
