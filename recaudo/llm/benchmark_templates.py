@@ -9,7 +9,8 @@ the document wherever it occurs. A document is contaminated by a question if it
 has at least ``MIN_SHARE`` of its windows with slots that agree.
 
 Windows of the plain lower-case words are compared alongside, so that copies
-which changed the case of names are found as well.
+which changed the case of names are found as well. A question shorter than a
+window is one window of its own length.
 
 Documents are sifted where they lie by a bit table of fixed size made from the
 questions' windows, and only windows that pass it are joined. Candidates come
@@ -20,20 +21,27 @@ never pair up everything that contains them.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recaudo.llm.text_arrays import mixed, parts, run_hashes
+from recaudo.llm.text_arrays import PART_BYTES, mixed, parts, run_hashes
 from recaudo.llm.workers import map_batches
 from recaudo.session import materialize
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 MIN_PLAIN_WORDS = 3
-#: Longest stretch that a window may span where a very long text is cut.
+#: The same for windows of fewer words than ``WINDOW_WORDS``.
+MIN_PLAIN_WORDS_SHORT = 2
+#: Where a very long text is cut, so much of it is read twice. Signs and spaces
+#: between words are shortened there, so windows are far shorter than this
+#: unless their words have thousands of letters.
 OVERLAP_BYTES = 1 << 16
+_LONG_GAP = re.compile(rb"[\x00-/:-@\[-`{-\x7f]{64,}+")
 SIEVE_BITS = 24
 PLAIN, TEMPLATE = 0, 1
 # Units that may follow a number.
@@ -94,56 +102,68 @@ _UNIT_HASHES = np.zeros(0, np.uint64)
 _UNIT_HASHES = _hash_words(np.frombuffer(" ".join(UNITS).encode(), np.uint8))[1]
 
 
-def text_windows(texts: list[bytes], sieve: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """``(text number, family, window hash, slot values, slot count)``.
+def text_windows(texts: list[bytes], sieve: np.ndarray | None = None,
+                 sizes: tuple[int, ...] | None = None) -> tuple[np.ndarray, ...]:
+    """``(text number, family, window hash, slot values, slot count, words)``.
 
     Slot values of all windows follow each other; plain windows have none. With
-    ``sieve``, only windows whose bit is set are returned.
+    ``sieve``, only windows whose bit is set are returned. ``sizes`` are the
+    numbers of words in a window. Without them, windows have ``WINDOW_WORDS``
+    words, or all words of a text that has fewer.
     """
     found = []
+    texts = [_LONG_GAP.sub(b" ", text) if len(text) > PART_BYTES else text for text in texts]
     for data, owner, first in parts(texts, OVERLAP_BYTES):
-        start, words, slot = _hash_words(data)
-        count = len(words) - WINDOW_WORDS + 1
-        if count < 1:
-            continue
+        start, words, all_slots = _hash_words(data)
         piece = np.searchsorted(first, start, "right") - 1
-        whole = piece[:count] == piece[WINDOW_WORDS - 1:]
-        masked = np.where(slot > 0, slot.astype(np.uint64), words)
-        plain_words = np.cumsum(np.append(0, slot == 0))
-        enough = plain_words[WINDOW_WORDS:] - plain_words[:-WINDOW_WORDS] >= MIN_PLAIN_WORDS
-        for family, tokens, valid in ((PLAIN, words, whole), (TEMPLATE, masked, whole & enough)):
-            window = np.full(count, family, np.uint64)
-            for i in range(WINDOW_WORDS):
-                window = window * np.uint64(0x100000001B3) + tokens[i:i + count]
-            window = mixed(window)
-            if sieve is not None:
-                bit = window & np.uint64((1 << SIEVE_BITS) - 1)
-                valid = valid & (sieve[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-            at = np.flatnonzero(valid)
-            spots = at[:, None] + np.arange(WINDOW_WORDS)
-            open_slots = (slot[spots] > 0) & (family == TEMPLATE)
-            found.append((owner[piece[at]], np.full(len(at), family), window[at],
-                          words[spots][open_slots], open_slots.sum(1)))
+        in_piece = np.bincount(piece, minlength=len(first))
+        for size in sizes or range(1, WINDOW_WORDS + 1):
+            count = len(words) - size + 1
+            if count < 1:
+                continue
+            whole = piece[:count] == piece[size - 1:]
+            if sizes is None and size < WINDOW_WORDS:
+                whole &= in_piece[piece[:count]] == size
+            # In a short window a capital mostly just begins the sentence.
+            slot = all_slots if size == WINDOW_WORDS else np.where(all_slots == _NAME, 0, all_slots)
+            masked = np.where(slot > 0, slot.astype(np.uint64), words)
+            plain_words = np.cumsum(np.append(0, slot == 0))
+            least = MIN_PLAIN_WORDS if size == WINDOW_WORDS else MIN_PLAIN_WORDS_SHORT
+            enough = plain_words[size:] - plain_words[:-size] >= least
+            for family, tokens, valid in ((PLAIN, words, whole), (TEMPLATE, masked, whole & enough)):
+                window = np.full(count, family + 2 * (WINDOW_WORDS - size), np.uint64)
+                for i in range(size):
+                    window = window * np.uint64(0x100000001B3) + tokens[i:i + count]
+                window = mixed(window)
+                if sieve is not None:
+                    bit = window & np.uint64((1 << SIEVE_BITS) - 1)
+                    valid = valid & (sieve[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                at = np.flatnonzero(valid)
+                spots = at[:, None] + np.arange(size)
+                open_slots = (slot[spots] > 0) & (family == TEMPLATE)
+                found.append((owner[piece[at]], np.full(len(at), family), window[at],
+                              words[spots][open_slots], open_slots.sum(1), np.full(len(at), size)))
     if not found:
-        return tuple(np.zeros(0, t) for t in (int, int, np.uint64, np.uint64, int))
+        return tuple(np.zeros(0, t) for t in (int, int, np.uint64, np.uint64, int, int))
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def window_table(texts: DataFrame, sieve: np.ndarray | None = None) -> DataFrame:
-    """``(id, text_hash, family, window, slots)`` from ``(id, text)`` rows."""
+def window_table(texts: DataFrame, sieve: np.ndarray | None = None,
+                 sizes: tuple[int, ...] | None = None) -> DataFrame:
+    """``(id, text_hash, family, window, slots, words)`` from ``(id, text)`` rows."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        text, family, window, values, count = text_windows(batch.column(2).to_pylist(), sieve)
+        text, family, window, values, count, words = text_windows(batch.column(2).to_pylist(), sieve, sizes)
         slots = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()),
                                          pa.array(values.view(np.int64)))
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)),
-             pa.array(family, pa.int32()), pa.array(window.view(np.int64)), slots],
-            names=["id", "text_hash", "family", "window", "slots"])
+             pa.array(family, pa.int32()), pa.array(window.view(np.int64)), slots, pa.array(words, pa.int32())],
+            names=["id", "text_hash", "family", "window", "slots", "words"])
 
     rows = texts.select("id", F.xxhash64("text").alias("text_hash"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return map_batches(rows, run, f"id {kind}, text_hash long, family int, window long, slots array<long>")
+    return map_batches(rows, run, f"id {kind}, text_hash long, family int, window long, slots array<long>, words int")
 
 
 def _sieve(windows: DataFrame) -> np.ndarray:
@@ -161,16 +181,19 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     """``(id, text_hash, item_id, share)`` for every question found in a document.
 
     ``share`` is the part of the question's distinct windows that the document
-    has with agreeing slots. Questions of fewer than ``WINDOW_WORDS`` words
-    have no window and are not searched for; of questions with the same text
-    the smallest id stands for all. Null and empty texts contain nothing.
+    has with agreeing slots. A question of fewer than ``WINDOW_WORDS`` words is
+    found where all its words stand in a row, with other numbers if two other
+    words are left; of questions with the same text the smallest id stands
+    for all, and one without any word is nowhere. Null and empty texts contain nothing.
     Documents with the same id and text share their rows.
     """
     items = benchmark.groupBy(F.col(text_col).alias("text")).agg(F.min(item_col).alias("id"))
     asked = materialize(window_table(items).select(F.col("id").alias("item_id"), "family", "window",
-                                                   F.col("slots").alias("item_slots")).distinct(), "item-windows")
+                                                   F.col("slots").alias("item_slots"), "words").distinct(), "item-windows")
+    sizes = tuple(sorted(row.words for row in asked.select("words").distinct().collect()))
+    asked = asked.drop("words")
     hits = materialize(window_table(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-                                    _sieve(asked)).distinct(), "document-windows")
+                                    _sieve(asked), sizes or (WINDOW_WORDS,)).drop("words").distinct(), "document-windows")
     distinct = asked.select("item_id", "family", "window").distinct()
     common = distinct.groupBy("family", "window").agg(F.count("*").alias("n_items"))
     rarest = F.row_number().over(Window.partitionBy("item_id", "family").orderBy("n_items", "window"))
