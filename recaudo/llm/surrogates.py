@@ -38,7 +38,7 @@ _NAME = r"\p{Lu}[\p{L}'’-]++"
 # Every entity starts where no letter or digit stands before, and each pattern
 # reads a run of characters once.
 _PATTERNS = {
-    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": rf"(?i:{SECRET_WORDS})\s{{0,3}}[=:]\s{{0,3}}[\"']?[^\s\"']{{6,}}+",
     "code": r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![\p{L}\p{N}])|(?:ghp_|sk-)[\p{L}\p{N}_-]{20,}+",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
@@ -84,7 +84,7 @@ def _parts(mention: Column) -> Column:
     return (F.when(is_a("email"), whole("email"))
             .when(is_a("secret"), _split_off(mention, "letters", r"^[^=:]+[=:]\s*[\"']?"))
             .when(is_a("code"), _split_off(mention, "letters", r"^(?:AKIA|ASIA|ghp_|sk-)"))
-            .when(is_a("iban"), _split_off(mention, "letters", r"^[A-Z]{2}"))
+            .when(is_a("iban"), _split_off(mention, "account", r"^[A-Z]{2}"))
             .when(is_a("card"), whole("card")).when(is_a("address"), whole("address"))
             .when(is_a("phone"), _split_off(mention, "digits", r"^(?:\+\d{1,3}(?=[ .(-]))?"))
             .when(is_a("number"), whole("digits")).otherwise(_name_parts(mention, title)))
@@ -92,15 +92,18 @@ def _parts(mention: Column) -> Column:
 
 def _identity(kind: Column, value: Column) -> Column:
     return F.when(kind.isin("card", "digits"), F.regexp_replace(value, r"\D", "")).when(
-        kind == "letters", value).otherwise(F.lower(value))
+        kind.isin("letters", "account"), F.replace(value, F.lit(" "))).otherwise(F.lower(value))
 
 
 def _draws(key: str, seed: Column, count: Column) -> Column:
     """``count`` numbers from 0 to 65535 that follow from key and seed."""
-    digest = lambda block: F.sha2(F.concat_ws("\x1f", F.lit(key), seed, block.cast("string")), 512)
-    blocks = F.array_join(F.transform(F.sequence(F.lit(0), F.floor(count / 32).cast("int")), digest), "")
-    return F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), lambda i: F.conv(
-        F.substring(blocks, i * 4 + 1, F.lit(4)), 16, 10).cast("int"))
+    # A digest gives 32 numbers of four hexadecimal digits.
+    digests = _let(F.sha2(F.concat_ws("\x1f", F.lit(key), seed), 256), lambda start: F.transform(
+        F.sequence(F.lit(0), F.floor(count / 32).cast("int")),
+        lambda block: F.sha2(F.concat_ws("\x1f", start, block.cast("string")), 512)))
+    return _let(digests, lambda found: F.transform(
+        F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), lambda i: F.conv(F.substring(
+            F.get(found, F.floor(i / 32).cast("int")), i % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")))
 
 
 def _pick(options: Column, draw: Column) -> Column:
@@ -109,11 +112,11 @@ def _pick(options: Column, draw: Column) -> Column:
 
 def _letters(text: Column, draws: Column) -> Column:
     """Digits for digits and letters for letters; hexadecimal stays so."""
-    letters = F.when(F.rlike(text, F.lit("^[0-9a-fA-F]+$")), "abcdef").otherwise("abcdefghijklmnopqrstuvwxyz")
-    return F.array_join(F.transform(F.split(text, ""), lambda c, i: (
+    alphabet = F.when(F.rlike(text, F.lit("^[0-9a-fA-F]+$")), "abcdef").otherwise("abcdefghijklmnopqrstuvwxyz")
+    return _let(alphabet, lambda letters: F.array_join(F.transform(F.split(text, ""), lambda c, i: (
         F.when(F.rlike(c, F.lit("[0-9]")), _pick(F.lit("0123456789"), F.get(draws, i)))
         .when(F.rlike(c, F.lit(r"\p{Lu}")), F.upper(_pick(letters, F.get(draws, i))))
-        .when(F.rlike(c, F.lit(r"\p{L}")), _pick(letters, F.get(draws, i))).otherwise(c))), "")
+        .when(F.rlike(c, F.lit(r"\p{L}")), _pick(letters, F.get(draws, i))).otherwise(c))), ""))
 
 
 def _with_check_digit(digits: Column) -> Column:
@@ -157,7 +160,7 @@ def _surrogate_from(kind: Column, identity: Column, variant: Column, draws: Colu
                 F.substring(identity, 1, 1), F.substring(_letters(identity, draws), F.lit(2), F.length(identity)))))
             # Addresses from 240 on are given to nobody.
             .when(kind == "address", F.concat_ws(".", octet(0, 240), octet(1, 0), octet(2, 0), octet(3, 0)))
-            .when(kind.isin("letters", "digits"), _letters(identity, draws))
+            .when(kind.isin("letters", "account", "digits"), _letters(identity, draws))
             .otherwise(_invented_name(kind, identity, draws, variant)))
 
 
@@ -186,8 +189,11 @@ def _dressed(kind: Column, value: Column, surrogate: Column) -> Column:
     before = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i), r"\D", ""))
     digits = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
         F.rlike(c, F.lit("[0-9]")), F.substring(surrogate, before(i) + 1, F.lit(1))).otherwise(c)), "")
+    written = lambda i: F.length(F.replace(F.substring(value, F.lit(1), i), F.lit(" ")))
+    spaced = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c == " ", c).otherwise(
+        F.substring(surrogate, written(i) + 1, F.lit(1)))), "")
     capital = F.concat(F.upper(F.substring(surrogate, 1, 1)), F.substring(surrogate, F.lit(2), F.length(surrogate)))
-    return (F.when(kind == "kept", value).when(kind.isin("card", "digits"), digits)
+    return (F.when(kind == "kept", value).when(kind.isin("card", "digits"), digits).when(kind == "account", spaced)
             .when(kind.isin("male", "female", "surname"),
                   F.when((F.length(value) > 1) & (value == F.upper(value)), F.upper(surrogate)).otherwise(capital))
             .otherwise(surrogate))
@@ -223,21 +229,39 @@ def _later_variants(docs: DataFrame, text: Column, key: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("place", "new"))).alias("__later")), "late-texts")
 
 
+def _same_names(piece: Column, names: Column) -> Column:
+    """``piece`` with the given ``(old, new)`` names replaced as whole words."""
+    word = lambda name: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), name["old"], F.lit(r"\E(?![\p{L}\p{N}])"))
+    return F.aggregate(names, piece, lambda text, name: F.regexp_replace(text, word(name), name["new"]))
+
+
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with every entity in ``text_col`` replaced, and ``n_replaced``.
 
-    Texts without entities, null ones included, stay as they are. Repeated
-    rows and equal texts get equal results; an empty table stays empty.
+    A name that a title announces is also replaced where it stands alone in the
+    same text. Texts without entities, null ones included, stay as they are.
+    Repeated rows and equal texts get equal results; an empty table stays empty.
+    A column ``n_replaced`` of ``docs`` gives way to the new one.
     """
     text = F.col(text_col)
-    joined = docs.join(_later_variants(docs, text, key),
-                       (F.xxhash64(text) == F.col("__a")) & (F.hash(text) == F.col("__b")), "left")
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    joined = docs.select(*columns).join(_later_variants(docs, text, key),
+                                        (F.xxhash64(text) == F.col("__a")) & (F.hash(text) == F.col("__b")), "left")
     found = joined.withColumn("__mentions", F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
     new = F.transform("__mentions", lambda mention, i: F.coalesce(
         F.element_at("__later", i), _first_variant(key, mention)))
     made = found.withColumn("n_replaced", F.greatest(F.size("__mentions"), F.lit(0))).withColumn(
         "__new", F.when(F.col("n_replaced") > 0, new))
+    # A title and its names are words with one space between them, before and after.
+    words = lambda mention: F.slice(F.split(mention, " "), F.lit(2), F.lit(2))
+    none = F.array().cast("array<struct<old:string,new:string>>")
+    titled = F.lit(rf"^(?:{MALE_TITLES}|{FEMALE_TITLES})\.? ")
+    names = F.array_distinct(F.flatten(F.transform("__mentions", lambda mention, i: F.when(
+        F.rlike(mention, titled), F.arrays_zip(words(mention).alias("old"), words(F.get("__new", i)).alias("new"))
+    ).otherwise(none))))
+    known = made.withColumn("__names", F.when(F.col("n_replaced") > 0, names))
     woven = F.array_join(F.transform(F.split(text, ENTITY, -1), lambda piece, i: F.concat(
-        piece, F.coalesce(F.get("__new", i), F.lit("")))), "")
-    return made.withColumn(text_col, F.when(F.col("n_replaced") > 0, woven).otherwise(text)
-                           ).select(*docs.columns, "n_replaced")
+        F.when(F.size("__names") > 0, _same_names(piece, F.col("__names"))).otherwise(piece),
+        F.coalesce(F.get("__new", i), F.lit("")))), "")
+    return known.withColumn(text_col, F.when(F.col("n_replaced") > 0, woven).otherwise(text)
+                            ).select(*columns, "n_replaced")
