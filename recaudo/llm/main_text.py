@@ -9,15 +9,17 @@ marked article. The lengths of the lines in a sliding window are summed up,
 links not counted: where the sums surge the article begins, where they dive for good it ends, and
 everything between is kept.
 
-Where the page marks its article (``article``, ``main`` or ``role="main"``),
-the surge and the dive only choose the marked part and its own ends are used,
-so that short first and last paragraphs are not lost.
+Where the page marks its article (``article``, else ``main`` or
+``role="main"``), the stretch is looked for in the marked parts that hold text.
+Its ends are widened there to short paragraphs next to it; what the page lists
+after the article has ended is left out.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,7 +37,7 @@ GAP_LINES = 6
 # Elements whose content is never main text.
 FRAME_TAGS = frozenset("""
     head title script style noscript template iframe object svg math canvas audio video map
-    nav header footer aside menu dialog form button select textarea input label fieldset
+    nav header footer aside menu dialog button select textarea input label fieldset
 """.split())
 # Elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -55,24 +57,68 @@ FRAME_NAMES = frozenset("""
 """.split())
 
 _RAW_TEXT = {t: re.compile(rf"</{t}(?=[\s/>])", re.I) for t in ("script", "style", "textarea", "title", "iframe")}
-_TAG = re.compile(r"""<(?:!--(?P<comment>)|(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)"""
-                  r"""(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[!?][^>]*+>)""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-_MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?main\b""", re.I)
+_TAG_START = re.compile(r"<(?:(?P<comment>!--)|(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)|[!?])")
+# The end of a tag, or of an attribute's name before a quoted value.
+_TAG_STOP = re.compile(r""">|=\s*+(["'])""")
+_ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.I)
+# Names of reader comments, unless the last word only tells whether there are any.
+_COMMENTS = re.compile(r"(?:comments?|repl(?:y|ies)|respond|disqus)(?![a-z])(?!.*(?:open|closed|on|off|enabled|disabled)$)")
 _WORD = re.compile(r"[a-z]+")
 
 
-def _is_frame(name: str, rest: str) -> bool:
-    return name in FRAME_TAGS or bool(rest and _HIDDEN.search(rest))
-
-
-def _frame_names(name: str, rest: str) -> frozenset[str]:
-    """The names in class, id and role that hint at a part of the frame."""
-    if not rest or name in ("body", "html", "main"):
+class TagReader:
+    """Finds tags in a page, each character read once however broken they are."""
+
+    def __init__(self, page: str):
+        self.page, self.last_end = page, page.rfind(">")
+        self.last_quote = {quote: page.rfind(quote) for quote in "\"'"}
+
+    def next(self, at: int) -> tuple[int, int, re.Match | None]:
+        """``(start, end, match of its start)`` of the next tag from ``at``;
+        without one, start and end are the page's end."""
+        while at < self.last_end:
+            start = self.page.find("<", at)
+            if start < 0 or start > self.last_end:
+                break
+            found = _TAG_START.match(self.page, start)
+            if found:
+                return start, self._end(found.end(), bool(found["name"])), found
+            at = start + 1
+        return len(self.page), len(self.page), None
+
+    def _end(self, at: int, attributes: bool) -> int:
+        while attributes:
+            stop = _TAG_STOP.search(self.page, at)
+            if stop is None:
+                return len(self.page)
+            if not stop[1]:
+                return stop.end()
+            # A quote that nothing closes is an ordinary character.
+            at = stop.end()
+            if at <= self.last_quote[stop[1]]:
+                at = self.page.find(stop[1], at) + 1
+        end = self.page.find(">", at)
+        return len(self.page) if end < 0 else end + 1
+
+
+def _attributes(rest: str) -> dict[str, str]:
+    return {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(rest)} if rest else {}
+
+
+def _is_frame(name: str, attributes: dict[str, str]) -> bool:
+    return (name in FRAME_TAGS or "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true"
+            or bool(_UNSEEN.search(attributes.get("style", ""))))
+
+
+def _frame_names(name: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The names in class, id and role that hint at a part of the frame, and
+    that of a form, which may hold the whole page."""
+    if name in ("body", "html", "main"):
         return frozenset()
-    return frozenset(token for found in _NAMES.findall(rest) for token in "".join(found).lower().split()
-                     if any(word in FRAME_NAMES for word in _WORD.findall(token)))
+    tokens = " ".join(attributes.get(a, "") for a in ("class", "id", "role")).lower().split()
+    named = {token for token in tokens if any(word in FRAME_NAMES for word in _WORD.findall(token))}
+    return frozenset(named | {name} if name == "form" else named)
 
 
 class Line(NamedTuple):
@@ -87,10 +133,12 @@ class Line(NamedTuple):
 
 
 class Named(NamedTuple):
-    """An element named like a part of the frame, and the one around it."""
+    """An element named like a part of the frame, the one around it, and
+    whether its names are those of reader comments."""
 
     names: frozenset[str]
     outer: int
+    comments: bool = False
 
 
 class OpenTag(NamedTuple):
@@ -99,6 +147,7 @@ class OpenTag(NamedTuple):
     part: int
     link: bool
     named: int
+    article: bool = False
 
 
 def page_lines(page: str) -> tuple[list[Line], list[Named]]:
@@ -110,6 +159,10 @@ def page_lines(page: str) -> tuple[list[Line], list[Named]]:
     held: list[str] = []
     outside = OpenTag("", False, 0, False, 0)
     open_tags = [outside]
+    count: Counter[str] = Counter()
+    cleared: set[int] = set()
+    within: dict[int, int] = {}  # the part around each marked article
+    reader = TagReader(page)
     parts = at = plain = 0
 
     def hold(text: str) -> None:
@@ -127,19 +180,14 @@ def page_lines(page: str) -> tuple[list[Line], list[Named]]:
         plain = 0
 
     while at < len(page):
-        start = page.find("<", at)
-        tag = _TAG.match(page, start) if start >= 0 else None
+        start, end, tag = reader.next(at)
+        hold(page[at:start])
+        at = end
         if tag is None:
-            end = len(page) if start < 0 else start + 1
-            hold(page[at:end])
-            at = end
             continue
-        hold(page[at:start])
-        at = tag.end()
-        if tag["comment"] is not None:
-            end = page.find("-->", at)
+        if tag["comment"]:
+            end = page.find("-->", tag.end())
             at = len(page) if end < 0 else end + 3
-            continue
         if tag["name"] is None:
             continue
         name = tag["name"].lower()
@@ -147,36 +195,60 @@ def page_lines(page: str) -> tuple[list[Line], list[Named]]:
             hold(" ")
         if name not in INLINE_TAGS:
             end_line()
+        rest = page[tag.end():end - 1]
         if tag["end"]:
-            for depth in range(len(open_tags) - 1, 0, -1):
-                if open_tags[depth].name == name:
-                    if open_tags[depth - 1].named != open_tags[-1].named:
-                        end_line()
-                    del open_tags[depth:]
-                    break
-        elif name not in VOID_TAGS and not tag["rest"].endswith("/"):
+            if count[name]:
+                depth = next(d for d in range(len(open_tags) - 1, 0, -1) if open_tags[d].name == name)
+                if open_tags[depth - 1].named != open_tags[-1].named:
+                    end_line()
+                count.subtract(tag.name for tag in open_tags[depth:])
+                del open_tags[depth:]
+        elif name not in VOID_TAGS and not rest.endswith("/"):
             if name == open_tags[-1].name and name in ("p", "li"):
-                open_tags.pop()
-            _, frame, part, link, named = open_tags[-1]
-            hidden = not frame and _is_frame(name, tag["rest"])
-            names = frozenset() if frame or hidden else _frame_names(name, tag["rest"])
+                count[open_tags.pop().name] -= 1
+            _, frame, part, link, named, article = open_tags[-1]
+            attributes = _attributes(rest)
+            hidden = not frame and _is_frame(name, attributes)
+            names = frozenset() if frame or hidden else _frame_names(name, attributes)
             if hidden or names:
                 end_line()
                 lines.append(Line("", 0, part, named))
             if names:
-                elements.append(Named(names, named))
+                elements.append(Named(names, named, any(map(_COMMENTS.match, names))))
                 named = len(elements) - 1
             if hidden:
                 frame = True
-            elif not frame and not part and (name in ("article", "main") or _MAIN_ROLE.search(tag["rest"])):
+            elif not frame and (name == "article" and not article
+                                or not part and (name == "main" or attributes.get("role", "").lower() == "main")):
                 parts += 1
+                if name == "article":
+                    article, within[parts] = True, part
                 part = parts
-            open_tags.append(OpenTag(name, frame, part, link or name == "a", named))
+                # Comments around a marked article are no reader comments.
+                around = named
+                while around and around not in cleared:
+                    cleared.add(around)
+                    elements[around] = elements[around]._replace(comments=False)
+                    around = elements[around].outer
+            open_tags.append(OpenTag(name, frame, part, link or name == "a", named, article))
+            count[name] += 1
             if name in _RAW_TEXT:
                 end = _RAW_TEXT[name].search(page, at)
                 at = end.start() if end else len(page)
     end_line()
-    return lines, elements
+    return _with_one_mark(lines, within), elements
+
+
+def _with_one_mark(lines: list[Line], within: dict[int, int]) -> list[Line]:
+    """Marked parts do not lie in each other any more: of a main part and the
+    articles in it, those with more text stay marked."""
+    own, inner = Counter(), Counter()
+    for line in lines:
+        own[line.part] += line.plain
+        inner[within.get(line.part, 0)] += line.plain
+    part = {p: 0 if inner[p] >= own[p] > 0 else p for p in own if p not in within}
+    part |= {p: p if part.get(outer, 0) == 0 else outer for p, outer in within.items()}
+    return [line._replace(part=part[line.part]) for line in lines]
 
 
 def without_frame(lines: list[Line], elements: list[Named]) -> list[Line]:
@@ -186,6 +258,10 @@ def without_frame(lines: list[Line], elements: list[Named]) -> list[Line]:
     The element with most text of its own, marked articles first, holds the
     article. It stays with all around it and those of the same names there.
     """
+    gone = [False] * len(elements)
+    for i, element in enumerate(elements):
+        gone[i] = element.comments or gone[element.outer]
+    lines = [line for line in lines if not gone[line.named]]
     marked = {line.part: line.named for line in lines if line.part and line.text}
     only_marked = len(marked) == 1 or any(line.part and line.text and not line.named for line in lines)
     own = [0] * len(elements)
@@ -249,15 +325,16 @@ def surge_and_dive(lengths: list[int], window: int = WINDOW_LINES, surge: int =
 def main_text(page: str | None) -> str:
     """The article's blocks, one to a line; empty if the page has no text."""
     lines = without_frame(*page_lines(page or ""))
-    first, end = surge_and_dive([line.plain for line in lines])
-    size: dict[int, tuple[int, int]] = {}
-    for i, line in enumerate(lines):
-        within, total = size.get(line.part, (0, 0))
-        size[line.part] = within + line.plain * (first <= i < end), total + len(line.text)
-    marked = {part: sums for part, sums in size.items() if part and sums[1]}
+    marked = any(line.part and line.text for line in lines)
+    if marked:
+        lines = [line for line in lines if line.part]
+    lengths = [line.plain for line in lines]
+    first, end = surge_and_dive(lengths)
     if marked:
-        article = max(marked, key=marked.get)
-        return "\n".join(line.text for line in lines if line.text and line.part == article)
+        while first and any(lengths[max(0, first - WINDOW_LINES):first]):
+            first -= 1
+        while any(lengths[end:end + WINDOW_LINES]):
+            end += 1
     return "\n".join(line.text for line in lines[first:end] if line.text)
 
 
