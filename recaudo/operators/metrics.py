@@ -12,7 +12,7 @@ one bucket of distinct scores.
 from __future__ import annotations
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recaudo.operators.ranking import sum_before
@@ -50,6 +50,12 @@ def _f1(p, r):
     return F.when((p + r) == 0, F.lit(0.0)).otherwise(2 * p * r / (p + r))
 
 
+def payer_metrics(tp: Column, fp: Column, fn: Column) -> list[Column]:
+    """``precision``, ``recall`` and ``f1`` of class 1; 0 where undefined."""
+    return [_ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"),
+            _ratio(2 * tp, 2 * tp + fp + fn).alias("f1")]
+
+
 def classification_report(confusion: DataFrame, label: str = LABEL,
                           prediction: str = PREDICTION) -> DataFrame:
     """Precision, recall, F1 and support per class, accuracy and averages.
@@ -128,6 +134,31 @@ def roc_auc_binned(scored: DataFrame, label: str = LABEL, probability: str = PRO
                F.col("__num") / (F.col("__p").cast("double") * F.col("__n"))).alias("roc_auc"))
 
 
+def threshold_table(scored: DataFrame, label: str = LABEL, probability: str = PROBABILITY) -> DataFrame:
+    """Confusion counts, precision, recall and F1 at ``umbral`` 0.01 to 0.99.
+
+    A row is predicted as class 1 when its probability is above the threshold.
+    ``mejor`` marks the threshold with the highest F1, the lowest of equals.
+    Rows are counted by the number of thresholds below their probability, so
+    what is put in order are 100 counts, however many rows there are.
+    """
+    below = F.least(F.greatest(F.ceil(F.col(probability) * 100) - 1, F.lit(0)), F.lit(99)).cast("long")
+    counts = scored.groupBy(below.alias("id")).agg(
+        F.count_if(F.col(label) == 1).alias("__pos"), F.count_if(F.col(label) != 1).alias("__neg"))
+    levels = scored.sparkSession.range(100).join(F.broadcast(counts), "id", "left").na.fill(0)
+    above, every = Window.orderBy(F.desc("id")), Window.partitionBy()
+    cells = levels.select(
+        (F.col("id") / 100).cast("decimal(3,2)").alias("umbral"),
+        F.sum("__pos").over(above).alias("tp"), F.sum("__neg").over(above).alias("fp"),
+        F.sum("__pos").over(every).alias("__p"), F.sum("__neg").over(every).alias("__n"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("__p") - F.col("tp")
+    rated = cells.where("umbral > 0").select(
+        "umbral", "tp", "fp", fn.alias("fn"), (F.col("__n") - fp).alias("tn"),
+        *payer_metrics(tp, fp, fn))
+    best = F.row_number().over(Window.orderBy(F.desc("f1"), "umbral")) == 1
+    return rated.withColumn("mejor", best)
+
+
 def metrics_table(confusion: DataFrame, report: DataFrame, auc: DataFrame,
                   label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
     """Long table ``(metrica, clase, valor)`` of every hold-out metric."""

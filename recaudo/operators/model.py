@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -185,3 +186,26 @@ def score(df: DataFrame, coefficients: list[float], intercept: float, features:
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
     return (df.withColumn("probabilidad", prob)
             .withColumn("prediccion", (F.col("probabilidad") > threshold).cast("int")))
+
+
+class ScaledLogistic(NamedTuple):
+    """A logistic model with the mean and scale of each feature it was fitted on."""
+    scaling: dict[str, tuple[float, float]]
+    coefficients: list[float]
+    intercept: float
+
+
+def fit_scaled_logistic(train: DataFrame, features=FEATURES) -> ScaledLogistic:
+    """Scale, weigh and fit ``train``, whose rows miss no feature.
+
+    Both classes must occur in it, else ``ValueError``.
+    """
+    scaling = scaler_statistics(train, features)
+    return ScaledLogistic(scaling, *fit_logistic(
+        apply_scaler(train, scaling), class_weights(train), [f"z_{f}" for f in features]))
+
+
+def score_scaled(df: DataFrame, model: ScaledLogistic) -> DataFrame:
+    """Add each scaled feature ``z_<feature>``, ``probabilidad`` and ``prediccion``."""
+    return score(apply_scaler(df, model.scaling), model.coefficients, model.intercept,
+                 [f"z_{f}" for f in model.scaling])

@@ -16,9 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.operators.metrics import roc_auc
-from recaudo.operators.model import (LABEL, apply_scaler, class_weights, fit_logistic, scaler_statistics, score,
-                                     weight_of_class)
+from recaudo.operators.metrics import roc_auc, threshold_table
+from recaudo.operators.model import LABEL, class_weights, fit_scaled_logistic, score_scaled, weight_of_class
 from recaudo.plans.snapshots import monthly_features_job
 from recaudo.session import materialize
 
@@ -44,10 +43,7 @@ def logistic_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
 
     Both classes must occur in ``train``, else ``ValueError``.
     """
-    stats = scaler_statistics(train, FEATURES)
-    scaled = [f"z_{f}" for f in FEATURES]
-    coefficients, intercept = fit_logistic(apply_scaler(train, stats), class_weights(train), scaled)
-    return score(apply_scaler(rows, stats), coefficients, intercept, scaled).select(*rows.columns, "probabilidad")
+    return score_scaled(rows, fit_scaled_logistic(train, FEATURES)).select(*rows.columns, "probabilidad")
 
 
 def tree_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
@@ -70,6 +66,21 @@ def next_month_propensity(monthly: DataFrame) -> DataFrame:
         "fecha_corte", "identificacion", "obligacion", "probabilidad")
 
 
+def score_explanations(monthly: DataFrame) -> DataFrame:
+    """Every obligation of the newest snapshot with what makes up its score.
+
+    ``base`` is the log-odds of an obligation with average features; each
+    ``aporte_`` column is what its feature adds to them, 0 at the average of
+    the training rows. Together they give ``probabilidad``. A missing feature
+    has a null contribution and leaves the probability null.
+    """
+    rows = _model_rows(monthly)
+    model = fit_scaled_logistic(_training_rows(rows), FEATURES)
+    return score_scaled(rows.where(F.col(LABEL).isNull()), model).select(
+        "fecha_corte", "identificacion", "obligacion", "probabilidad", F.lit(model.intercept).alias("base"),
+        *[(F.lit(w) * F.col(f"z_{f}")).alias(f"aporte_{f}") for f, w in zip(FEATURES, model.coefficients)])
+
+
 def _months(rows: DataFrame) -> dict[dt.date, dict[int, int]]:
     """Per snapshot in order, its rows by class; a few numbers a month."""
     months: dict[dt.date, dict[int, int]] = {}
@@ -78,6 +89,11 @@ def _months(rows: DataFrame) -> dict[dt.date, dict[int, int]]:
     return months
 
 
+def _learnable(months: list[dict[int, int]]) -> bool:
+    """Whether both classes occur in these months together."""
+    return len({label for classes in months for label in classes}) == 2
+
+
 def propensity_backtest(monthly: DataFrame) -> DataFrame:
     """Per model and past snapshot, how well the months before it predicted it.
 
@@ -91,7 +107,7 @@ def propensity_backtest(monthly: DataFrame) -> DataFrame:
     for i, date in enumerate(dates[1:], 1):
         past = [months[d] for d in dates[:i]]
         size = sum(sum(classes.values()) for classes in past)
-        learnable = len({label for classes in past for label in classes}) == 2
+        learnable = _learnable(past)
         train, test = rows.where(F.col("fecha_corte") < date), rows.where(F.col("fecha_corte") == date)
         for name, scores in ((LOGISTIC, logistic_scores), (TREES, tree_scores)):
             area = roc_auc(scores(train, test)) if learnable else \
@@ -102,6 +118,25 @@ def propensity_backtest(monthly: DataFrame) -> DataFrame:
     return results
 
 
+def decision_thresholds(monthly: DataFrame) -> DataFrame:
+    """How well each threshold would have told who pays, over all past months.
+
+    Every past snapshot but the first is scored by the logistic model of the
+    months before it, as in the backtest; months that cannot be learned from
+    are left out. See ``threshold_table`` for the columns.
+    """
+    rows = _training_rows(_model_rows(monthly))
+    months = _months(rows)
+    dates = list(months)
+    tested = rows.limit(0).select(LABEL, F.lit(0.0).alias("probabilidad"))
+    for i, date in enumerate(dates[1:], 1):
+        if _learnable([months[d] for d in dates[:i]]):
+            tested = tested.union(logistic_scores(
+                rows.where(F.col("fecha_corte") < date), rows.where(F.col("fecha_corte") == date)
+            ).select(LABEL, "probabilidad"))
+    return threshold_table(tested)
+
+
 def next_month_propensity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Obligations of the newest snapshot by their probability of a payment."""
     return next_month_propensity(monthly_features_job(spark, tables_dir))
@@ -110,3 +145,13 @@ def next_month_propensity_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def propensity_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both models, tested month by month."""
     return propensity_backtest(monthly_features_job(spark, tables_dir))
+
+
+def score_explanations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moves each obligation's probability of a payment up or down."""
+    return score_explanations(monthly_features_job(spark, tables_dir))
+
+
+def decision_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability above which predicting a payment works best."""
+    return decision_thresholds(monthly_features_job(spark, tables_dir))

@@ -464,3 +464,28 @@ FROM pairs p JOIN members a ON a.desde = p.desde AND a.hasta = p.hasta AND a.ran
 LEFT JOIN members m ON m.desde = p.desde AND m.hasta = p.hasta AND m.rango = p.rango_b
  AND m.identificacion = a.identificacion
 GROUP BY ALL"""
+
+RECOVERY_CURVES_SQL = f"""
+WITH {_CUTS},
+states AS (
+  SELECT obligacion_num, fecha_corte, SUM(COALESCE(saldo_capital_mes, 0)) AS saldo, MAX(dias_mora) AS dias_mora
+  FROM cuts WHERE obligacion_num IS NOT NULL GROUP BY ALL
+),
+starts AS (
+  SELECT obligacion_num, MIN(fecha_corte) AS cohorte, ARG_MIN(saldo, fecha_corte) AS saldo
+  FROM states WHERE dias_mora > 0 GROUP BY ALL
+),
+cohorts AS (SELECT cohorte, COUNT(*) AS obligaciones, SUM(saldo) AS saldo FROM starts GROUP BY ALL),
+recovered AS (
+  SELECT cohorte, dia, SUM(importe) AS importe
+  FROM starts JOIN paid ON cuenta = obligacion_num AND dia > cohorte GROUP BY ALL
+)
+SELECT c.cohorte, d.fecha_corte,
+       CAST((SELECT COUNT(*) FROM dates e WHERE e.fecha_corte > c.cohorte AND e.fecha_corte <= d.fecha_corte)
+            AS INTEGER) AS cortes,
+       c.obligaciones, CAST(c.saldo AS DECIMAL(38,2)) AS saldo_inicial,
+       CAST(COALESCE(SUM(r.importe), 0) AS DECIMAL(38,2)) AS recuperado,
+       CAST(COALESCE(SUM(r.importe), 0) AS DOUBLE) / NULLIF(CAST(c.saldo AS DOUBLE), 0) AS tasa
+FROM cohorts c JOIN dates d ON d.fecha_corte > c.cohorte
+LEFT JOIN recovered r ON r.cohorte = c.cohorte AND r.dia <= d.fecha_corte
+GROUP BY c.cohorte, d.fecha_corte, c.obligaciones, c.saldo"""

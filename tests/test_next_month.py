@@ -76,3 +76,42 @@ def test_each_month_is_tested_by_the_months_before(spark):
     expected = area(labels, reference_scores([r for r in complete if r[0] < MONTHS[2]], test))
     assert got[next_month.LOGISTIC, MONTHS[2]].roc_auc == pytest.approx(expected, abs=1e-4)
     assert got[next_month.TREES, MONTHS[2]].roc_auc > 0.7
+
+
+def test_contributions_of_features_add_up_to_the_probability(spark):
+    monthly = spark.createDataFrame(monthly_rows(), SCHEMA)
+    scores = {r.obligacion: r.probabilidad for r in next_month.next_month_propensity(monthly).collect()}
+    got = next_month.score_explanations(monthly).collect()
+    assert len(got) == len(scores) and len({r.base for r in got}) == 1
+    for r in got:
+        parts = [r[f"aporte_{f}"] for f in next_month.FEATURES]
+        assert r.probabilidad == (None if r.obligacion == "x" else pytest.approx(scores[r.obligacion], abs=1e-9))
+        if r.obligacion == "x":
+            assert parts[0] is None and None not in parts[1:]
+        else:
+            assert r.probabilidad == pytest.approx(1 / (1 + np.exp(-r.base - sum(parts))), abs=1e-9)
+
+
+def test_thresholds_count_the_scores_of_all_tested_months(spark):
+    rows = monthly_rows(first_month_pays=False)
+    found = next_month.decision_thresholds(spark.createDataFrame(rows, SCHEMA)).orderBy("umbral").collect()
+    complete = [r for r in rows if r[4] is not None]
+    # The first month alone teaches nothing, so only the third is tested.
+    test = [r for r in complete if r[0] == MONTHS[2]]
+    scores = reference_scores([r for r in complete if r[0] < MONTHS[2]], test)
+    assert [str(r.umbral) for r in found] == [f"0.{i:02}" for i in range(1, 100)]
+    for r in found:
+        above = scores > float(r.umbral)
+        pays = np.array([t[3] for t in test]) == 1
+        if np.abs(scores - float(r.umbral)).min() > 1e-5:
+            assert (r.tp, r.fp, r.fn, r.tn) == ((above & pays).sum(), (above & ~pays).sum(), (~above & pays).sum(),
+                                                (~above & ~pays).sum())
+        assert r.f1 == (pytest.approx(2 * r.tp / (2 * r.tp + r.fp + r.fn)) if r.tp else 0)
+    best = max(found, key=lambda r: (r.f1, -r.umbral))
+    assert [r.umbral for r in found if r.mejor] == [best.umbral]
+
+
+def test_thresholds_without_scores(spark):
+    found = next_month.decision_thresholds(spark.createDataFrame([], SCHEMA)).collect()
+    assert len(found) == 99 and not any(r.tp + r.fp + r.fn + r.tn + r.f1 for r in found)
+    assert [str(r.umbral) for r in found if r.mejor] == ["0.01"]
