@@ -15,6 +15,8 @@ common block bits or whose population counts differ by more than the radius.
 It returns a spanning forest of the links it found, never all pairs. A set of
 block bits shared by more than ``GROUP_ROWS`` fingerprints is dealt to
 several tasks by pairs of subsets, which together still compare everything.
+Fingerprints reach a task sorted by these groups, and it compares whole groups
+as they arrive, so it never holds more than ``HELD_ROWS`` and one group.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ RADIUS = 3
 SHARED = 2
 TILE = 256
 GROUP_ROWS = 50_000
+HELD_ROWS = 1 << 18
 _CHUNK = 1 << 16
 _MOST_LINKS = 1 << 20
 
@@ -138,12 +141,30 @@ def tile_links(group: np.ndarray, prints: np.ndarray, radius: int = RADIUS,
     return spanning_forest(np.concatenate(found_a), np.concatenate(found_b))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch],
+                 least: int = HELD_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(group, fingerprint)`` arrays of about ``least`` rows from batches
+    sorted by group; no group is in two of them."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+        rows += batch.num_rows
+        if rows >= least:
+            group, prints = (np.concatenate(c) for c in zip(*held))
+            last = int(np.searchsorted(group, group[-1]))
+            if last:
+                yield group[:last], prints[:last]
+            held, rows = [(group[last:], prints[last:])], len(group) - last
+    if rows:
+        group, prints = (np.concatenate(c) for c in zip(*held))
+        yield group, prints
+
+
 def _links(prints: DataFrame, radius: int, shared: int) -> DataFrame:
     """Links between distinct ``fingerprint`` values within the radius."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if columns:
-            a, b = tile_links(*(np.concatenate(c) for c in zip(*columns)), radius)
+        for group, values in whole_groups(batches):
+            a, b = tile_links(group, values, radius)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     keys = F.array(*[F.struct(F.lit(t).alias("t"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
@@ -159,7 +180,7 @@ def _links(prints: DataFrame, radius: int, shared: int) -> DataFrame:
     dealt = (keyed.join(large, ["t", "bits"], "left").withColumn("subset", subset)
              .select(F.explode(meets).alias("task_group"), "fingerprint"))
     send_package(prints.sparkSession)
-    return dealt.repartition("task_group").mapInArrow(run, "a long, b long")
+    return dealt.repartition("task_group").sortWithinPartitions("task_group").mapInArrow(run, "a long, b long")
 
 
 def fingerprint_roots(distinct: DataFrame, radius: int = RADIUS, shared: int = SHARED) -> DataFrame:

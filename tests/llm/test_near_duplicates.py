@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from recaudo.llm import simhash_groups as S
@@ -71,6 +72,22 @@ def test_tiles_find_every_link():
                 assert root.get(x, x) == root.get(y, y)
 
 
+def test_groups_stay_whole_and_few_are_held():
+    rng = np.random.default_rng(2)
+    group = np.sort(np.concatenate([rng.integers(-90, 90, 900), np.full(300, 7)]))
+    prints = rng.integers(0, 1 << 62, len(group))
+    table = pa.table({"task_group": group, "fingerprint": prints})
+    for size in (1, 13, 5000):
+        parts = list(S.whole_groups(iter(table.to_batches(size)), least=40))
+        assert np.array_equal(np.concatenate([g for g, _ in parts]), group)
+        assert np.array_equal(np.concatenate([p for _, p in parts]), prints)
+        seen = [set(g.tolist()) for g, _ in parts]
+        assert sum(map(len, seen)) == len(set(group.tolist()))
+        if size < 40:
+            assert all(len(g) < 80 or 7 in g for g, _ in parts)
+    assert not list(S.whole_groups(iter([])))
+
+
 def test_large_groups_are_split(spark, monkeypatch):
     monkeypatch.setattr(S, "GROUP_ROWS", 5)
     prints = [0] + [1 << i for i in range(60)] + [(1 << 62) | (1 << 40) | (1 << 20) | (1 << 10) | 3]
