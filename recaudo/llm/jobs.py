@@ -72,8 +72,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many of its words the mix of all sources takes."""
     copies = source_mixing.mixed_copies(load_table(spark, tables_dir, "documents"))
     each = copies.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_rows"))))
-    return each.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-                       "source")
+    # Equal rows share their copies; the first ones take what is left over.
+    taken = F.floor(F.col("copies") / F.col("n_rows")) + (F.col("row") <= F.col("copies") % F.col("n_rows")).cast("long")
+    return each.select("doc_id", "size", "source_size", "target", (F.col("size") * taken).alias("taken"), "source")
 
 
 def host_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

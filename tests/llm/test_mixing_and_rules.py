@@ -54,6 +54,23 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(df.limit(0)).count() == 0
 
 
+def test_equal_rows_share_their_copies(spark):
+    # Equal in id, text and source; the note tells them apart.
+    rows = [(7, "a", "one two three", i % 2) for i in range(3000)] + [(i + 10, "a", "x y z", 0) for i in range(3000)]
+    rows += [(i + 9000, "b", "word " * 30, None) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string, note int")
+    target = {r.source: r.target for r in mixed_copies(df).select("source", "target").distinct().collect()}
+    mixed = mix_sources(df).collect()
+    words = Counter()
+    for r in mixed:
+        words[r.source] += len(r.text.split())
+    assert abs(words["a"] - target["a"]) <= 3 and abs(words["b"] - target["b"]) <= 30
+    equal = Counter(r.note for r in mixed if r.doc_id == 7)
+    each = sum(equal.values()) // 3000
+    assert all(each * 1500 <= n <= (each + 1) * 1500 for n in equal.values())
+    assert max(Counter(r.doc_id for r in mixed if r.doc_id != 7).values()) <= 3
+
+
 def plain_measures(text: str | None) -> tuple:
     words = WORD.findall(text or "")
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
