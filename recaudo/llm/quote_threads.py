@@ -2,8 +2,8 @@
 
 Each message is split into its own paragraphs and the quoted ones, with their
 quote level. Paragraphs are normalised (case, punctuation and line breaks do not
-count) and hashed. A quoted hash is joined to the message of the same thread that
-first said it; the message whose paragraphs are quoted most at the lowest level
+count) and hashed. A quoted hash is joined to the latest earlier message of the same
+thread that said it; the message whose paragraphs are quoted most at the lowest level
 is the one that is answered. Following the answers gives every message its root
 and its distance from it, and in that order, without quotes, messages read as a
 conversation.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recaudo.llm.workers import map_batches
+from recaudo.operators.ordered import in_pieces, running_max
 from recaudo.session import materialize
 
 _QUOTE = re.compile(r"(?:[ \t]?>)+[ \t]?")
@@ -77,16 +78,20 @@ def _parsed(messages: DataFrame) -> DataFrame:
 def answered_messages(parsed: DataFrame) -> DataFrame:
     """``(thread, id, parent)`` for the messages that answer another one.
 
-    Only earlier messages can be answered, so answers never run in circles.
+    A message counts as sent when its first version was. Only earlier messages
+    can be answered, so answers never run in circles.
     """
-    each = parsed.select("thread", "id", "sent", F.explode("passages").alias("passage")).select(
-        "thread", "id", "sent", "passage.*")
-    # One row per passage of a thread: its first message, and no pairs of equal ones.
-    said = materialize(each.where("level = 0").groupBy("thread", "hash").agg(
-        F.min(F.struct("sent", "id")).alias("first")), "said-passages")
-    quoted = each.where("level > 0").groupBy("thread", "id", "sent", "hash").agg(F.min("level").alias("level"))
-    links = quoted.join(said, ["thread", "hash"]).where(F.col("first.sent") < F.col("sent"))
-    votes = links.groupBy("thread", "id", F.col("first").alias("parent")).agg(
+    first = materialize(parsed.groupBy("thread", "id").agg(F.min("sent").alias("sent")), "first-versions")
+    each = parsed.select("thread", "id", F.explode("passages").alias("passage")).select(
+        "thread", "id", "passage.*").join(first.where("sent IS NOT NULL"), ["thread", "id"])
+    said = F.col("level").isNull()
+    moments = each.groupBy("thread", "id", "sent", "hash", F.col("level") == 0).agg(F.min("level").alias("level"))
+    moments = moments.select("thread", "id", "sent", "hash", F.when(F.col("level") > 0, F.col("level")).alias("level"))
+    # Quotes come before what is said at the same time, which they cannot answer.
+    passage, order = ["thread", "hash"], [F.col("sent"), said, F.col("id")]
+    links = running_max(in_pieces(moments, passage, order, "passages-in-order"), passage, order, {
+        "parent": F.when(said, F.struct("sent", "id"))}).where(~said & F.col("parent").isNotNull())
+    votes = links.groupBy("thread", "id", "parent").agg(
         F.min("level").alias("level"), F.count("*").alias("passages"))
     best = F.max_by("parent", F.struct(-F.col("level"), F.col("passages"), F.col("parent.sent"), F.col("parent.id")))
     return votes.groupBy("thread", "id").agg(best.alias("parent")).select("thread", "id", F.col("parent.id").alias("parent"))
@@ -123,7 +128,8 @@ def quote_threads(messages: DataFrame, thread_col: str, id_col: str, sent_col: s
     quotes; a null one is empty. A message that quotes nothing known is a root
     of depth zero. Rows with the same thread and id count as one message said
     in several versions: each returns, with the same parent. Rows with a null
-    thread or id are messages without links.
+    thread or id are messages without links, and so are those without any
+    ``sent``. Of messages sent at the same time none answers another.
     """
     parsed = materialize(_parsed(messages.select(
         F.col(thread_col).alias("thread"), F.col(id_col).alias("id"), F.col(sent_col).alias("sent"),

@@ -151,8 +151,8 @@ def apply_edits(trees: DataFrame, ranks: bytes) -> DataFrame:
     ``edits`` is an array of ``(start, stop, text)``: characters ``start`` to
     ``stop`` of the old text are replaced. The edits of a row must not overlap,
     and additions at one place follow each other as given;
-    positions outside the text mean its ends, and a null or empty array changes
-    nothing. ``n_read_chars`` tells how much text was encoded again.
+    positions outside the text mean its ends. A null or empty array changes
+    nothing, nor does an edit that is null or lacks a position. ``n_read_chars`` tells how much text was encoded again.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         counter, out = _counter(ranks), []
@@ -160,7 +160,8 @@ def apply_edits(trees: DataFrame, ranks: bytes) -> DataFrame:
             tree, read = TokenTree(**tree), 0
             before = tree.n_tokens
             # From the last edit to the first, so that positions stay true.
-            in_order = sorted(edits or [], key=lambda e: (e["start"], e["stop"]))
+            placed = [e for e in edits or [] if e and e["start"] is not None and e["stop"] is not None]
+            in_order = sorted(placed, key=lambda e: (e["start"], e["stop"]))
             for edit in reversed(in_order):
                 text, tree, seen = counter.edit(text, tree, edit["start"], edit["stop"], edit["text"] or "")
                 read += seen
