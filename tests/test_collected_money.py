@@ -187,6 +187,17 @@ def test_rolling_figures_equal_a_plain_window(payments, payment_rows, days):
         assert found[channel, day] == (len(frame), sum(frame), float(statistics.median(frame)))
 
 
+def test_rolling_medians_do_not_broadcast_the_amounts(payments):
+    lines = rolling_channel_figures(payments)._jdf.queryExecution().executedPlan().toString().splitlines()
+    sent = None
+    for line in lines:
+        depth = len(line) - len(line.lstrip(" :+-"))
+        sent = sent if sent is not None and depth > sent else None
+        assert sent is None or "monto" not in line
+        if sent is None and "BroadcastExchange" in line:
+            sent = depth
+
+
 def test_cube_holds_every_subtotal(spark, payments, payment_rows, obligation_rows):
     held = defaultdict(list)
     for who, text, _, days, product in obligation_rows:
