@@ -40,12 +40,19 @@ def start_overdue_alerts(payments: DataFrame, output_dir: str, days: int = DAYS,
                          available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Append pending attempts without a final row for ``days`` days to a table."""
     out = output_dir.rstrip("/")
-    rows = payments.select("id_pago", "cuenta", "estado_pago", "cargado_en").withWatermark(
-        "cargado_en", lateness).dropDuplicates(["id_pago", "estado_pago", "cargado_en"])
-    pending = rows.where(F.col("estado_pago") == PENDING).select(
-        "id_pago", "cuenta", F.col("cargado_en").alias("pendiente_desde"))
-    final = rows.where(F.col("estado_pago").isin(*FINAL)).select(
-        F.col("id_pago").alias("id_final"), F.col("cargado_en").alias("resuelto_en"))
+    rows = payments.select("id_pago", "cuenta", "estado_pago", "cargado_en").withWatermark("cargado_en", lateness)
+
+    def with_status(*statuses: str) -> DataFrame:
+        """Rows of these statuses, repeats left out; only they are kept in state.
+
+        The condition reads the load time, so that Spark applies it after the
+        watermark: rows of every status move the stream's clock.
+        """
+        loaded = F.when(F.col("estado_pago").isin(*statuses), F.col("cargado_en"))
+        return rows.where(loaded.isNotNull()).dropDuplicates(["id_pago", "estado_pago", "cargado_en"])
+
+    pending = with_status(PENDING).select("id_pago", "cuenta", F.col("cargado_en").alias("pendiente_desde"))
+    final = with_status(*FINAL).select(F.col("id_pago").alias("id_final"), F.col("cargado_en").alias("resuelto_en"))
     since = F.col("pendiente_desde")
     in_time = ((F.col("id_pago") == F.col("id_final")) & (F.col("resuelto_en") > since)
                & (F.col("resuelto_en") <= since + F.lit(timedelta(days=days))))
