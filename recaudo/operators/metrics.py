@@ -11,6 +11,8 @@ one bucket of distinct scores.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,6 +91,26 @@ def classification_report(confusion: DataFrame, label: str = LABEL,
             .select("clase", "precision", "recall", "f1", F.col("support").cast("long")))
 
 
+def score_counts(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL,
+                 probability: str = PROBABILITY) -> DataFrame:
+    """Rows of class 1 and of class 0 per distinct score, within each group of ``by``."""
+    return scored.groupBy(*by, F.col(probability).alias("__s")).agg(
+        F.count_if(F.col(label) == 1).alias("__pos"), F.count_if(F.col(label) != 1).alias("__neg"))
+
+
+def roc_auc_of_counts(counts: DataFrame, by: Sequence[str] = (), bucket_count: int = 1 << 16) -> DataFrame:
+    """The area of ``roc_auc`` for each group of ``by``, from its ``score_counts``."""
+    bucket = F.least(F.greatest(F.floor(F.col("__s") * bucket_count), F.lit(0)),
+                     F.lit(bucket_count - 1))
+    with_below = sum_before(counts, list(by), "__s", "__neg", bucket, "__below")
+    agg = with_below.groupBy(*by).agg(
+        F.sum(F.col("__pos") * (F.col("__below") + F.col("__neg") / 2)).alias("__num"),
+        F.sum("__pos").alias("__p"), F.sum("__neg").alias("__n"))
+    return agg.select(
+        *by, F.when((F.col("__p") > 0) & (F.col("__n") > 0),
+                    F.col("__num") / (F.col("__p").cast("double") * F.col("__n"))).alias("roc_auc"))
+
+
 def roc_auc(scored: DataFrame, label: str = LABEL, probability: str = PROBABILITY,
             bucket_count: int = 1 << 16) -> DataFrame:
     """Exact area under the ROC curve; ties between classes count one half.
@@ -96,17 +118,7 @@ def roc_auc(scored: DataFrame, label: str = LABEL, probability: str = PROBABILIT
     ``sum(pos * (negatives_below + neg / 2)) / (P * N)`` over distinct
     scores. Null when a class is absent.
     """
-    by_score = scored.groupBy(F.col(probability).alias("__s")).agg(
-        F.count_if(F.col(label) == 1).alias("__pos"), F.count_if(F.col(label) != 1).alias("__neg"))
-    bucket = F.least(F.greatest(F.floor(F.col("__s") * bucket_count), F.lit(0)),
-                     F.lit(bucket_count - 1))
-    with_below = sum_before(by_score, [], "__s", "__neg", bucket, "__below")
-    agg = with_below.agg(
-        F.sum(F.col("__pos") * (F.col("__below") + F.col("__neg") / 2)).alias("__num"),
-        F.sum("__pos").alias("__p"), F.sum("__neg").alias("__n"))
-    return agg.select(
-        F.when((F.col("__p") > 0) & (F.col("__n") > 0),
-               F.col("__num") / (F.col("__p").cast("double") * F.col("__n"))).alias("roc_auc"))
+    return roc_auc_of_counts(score_counts(scored, (), label, probability), (), bucket_count)
 
 
 def roc_auc_binned(scored: DataFrame, label: str = LABEL, probability: str = PROBABILITY,

@@ -11,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.operators.metrics import roc_auc, threshold_table
+from recaudo.operators.metrics import roc_auc_of_counts, score_counts, threshold_table
 from recaudo.operators.model import LABEL, class_weights, fit_scaled_logistic, score_scaled, weight_of_class
 from recaudo.plans.snapshots import monthly_features_job
 from recaudo.session import materialize
@@ -25,11 +25,14 @@ FEATURES = ("saldo_capital_mes", "pago_minimo", "dias_mora", "saldo_total_client
             "dias_con_pago_90d")
 LOGISTIC, TREES = "LOGISTICA", "ARBOLES"
 TREE_COUNT, TREE_DEPTH, SEED = 40, 6, 42
+#: Ranges of equally many rows in which the trees see an amount; counts of days they see as they are.
+TREE_RANGES = 32
+AMOUNTS = FEATURES[:4]
 
 
-def _model_rows(monthly: DataFrame) -> DataFrame:
+def _model_rows(monthly: DataFrame, keys: tuple[str, ...] = ("identificacion", "obligacion")) -> DataFrame:
     """The features as doubles, written once: every fit and score reads them."""
-    return materialize(monthly.select("fecha_corte", "identificacion", "obligacion", LABEL,
+    return materialize(monthly.select("fecha_corte", *keys, LABEL,
                                       *[F.col(f).cast("double").alias(f) for f in FEATURES]), "monthly-model-rows")
 
 
@@ -47,13 +50,27 @@ def logistic_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def tree_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` (none missing a feature) with the ``probabilidad`` of a random forest."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="__features")
-    weighted = train.withColumn("__weight", weight_of_class(class_weights(train).collect()))
+    """``rows`` (none missing a feature) with the ``probabilidad`` of a random forest.
+
+    A tree splits an amount only between a few ranges. Training rows that are
+    alike in all ranges are therefore counted first and learned from as one row
+    of their joint weight, which a tree's random draw takes or leaves as a
+    whole: the passes over the data, one for each level of the trees, then grow
+    with the number of different rows.
+    """
+    seen = [f"__{f}" for f in AMOUNTS] + [f for f in FEATURES if f not in AMOUNTS]
+    ranges = QuantileDiscretizer(numBuckets=TREE_RANGES, inputCols=list(AMOUNTS),
+                                 outputCols=seen[:len(AMOUNTS)]).fit(train)
+    alike = ranges.transform(train).groupBy(LABEL, *seen).agg(F.count("*").alias("__rows"))
+    # In a fixed order, as the trees' random draws depend on it.
+    alike = materialize(alike.repartition(train.sparkSession.sparkContext.defaultParallelism, *seen)
+                        .sortWithinPartitions(LABEL, *seen), "tree-rows")
+    weight = weight_of_class(class_weights(train).collect()) * F.col("__rows")
+    assembler = VectorAssembler(inputCols=seen, outputCol="__features")
     forest = RandomForestClassifier(featuresCol="__features", labelCol=LABEL, weightCol="__weight",
                                     probabilityCol="__probability", numTrees=TREE_COUNT, maxDepth=TREE_DEPTH,
-                                    seed=SEED).fit(assembler.transform(weighted))
-    return forest.transform(assembler.transform(rows)).select(
+                                    seed=SEED).fit(assembler.transform(alike.withColumn("__weight", weight)))
+    return forest.transform(assembler.transform(ranges.transform(rows))).select(
         *rows.columns, vector_to_array("__probability")[1].alias("probabilidad"))
 
 
@@ -98,24 +115,27 @@ def propensity_backtest(monthly: DataFrame) -> DataFrame:
     """Per model and past snapshot, how well the months before it predicted it.
 
     ``roc_auc`` is null where the training or the tested rows hold one class.
+    The scores of all models and months are counted together, once.
     """
-    rows = _training_rows(_model_rows(monthly))
+    rows = _training_rows(_model_rows(monthly, keys=()))
     months = _months(rows)
     dates = list(months)
-    results = rows.sparkSession.createDataFrame(
-        [], "modelo string, fecha_corte date, filas_entrenamiento long, filas long, positivos long, roc_auc double")
+    key = ["modelo", "fecha_corte"]
+    tests = []
+    tested = rows.limit(0).select(F.lit("").alias("modelo"), "fecha_corte", LABEL, F.lit(0.0).alias("probabilidad"))
     for i, date in enumerate(dates[1:], 1):
         past = [months[d] for d in dates[:i]]
         size = sum(sum(classes.values()) for classes in past)
-        learnable = _learnable(past)
         train, test = rows.where(F.col("fecha_corte") < date), rows.where(F.col("fecha_corte") == date)
         for name, scores in ((LOGISTIC, logistic_scores), (TREES, tree_scores)):
-            area = roc_auc(scores(train, test)) if learnable else \
-                rows.sparkSession.range(1).select(F.lit(None).cast("double").alias("roc_auc"))
-            results = results.union(area.select(
-                F.lit(name), F.lit(date), F.lit(size).cast("long"), F.lit(sum(months[date].values())).cast("long"),
-                F.lit(months[date].get(1, 0)).cast("long"), "roc_auc"))
-    return results
+            tests.append((name, date, size, sum(months[date].values()), months[date].get(1, 0)))
+            if _learnable(past):
+                tested = tested.union(scores(train, test).select(
+                    F.lit(name), "fecha_corte", LABEL, "probabilidad"))
+    areas = roc_auc_of_counts(materialize(score_counts(tested, key), "tested-scores"), key)
+    return rows.sparkSession.createDataFrame(
+        tests, "modelo string, fecha_corte date, filas_entrenamiento long, filas long, positivos long"
+    ).join(areas, key, "left")
 
 
 def decision_thresholds(monthly: DataFrame) -> DataFrame:
@@ -125,7 +145,7 @@ def decision_thresholds(monthly: DataFrame) -> DataFrame:
     months before it, as in the backtest; months that cannot be learned from
     are left out. See ``threshold_table`` for the columns.
     """
-    rows = _training_rows(_model_rows(monthly))
+    rows = _training_rows(_model_rows(monthly, keys=()))
     months = _months(rows)
     dates = list(months)
     tested = rows.limit(0).select(LABEL, F.lit(0.0).alias("probabilidad"))

@@ -78,6 +78,26 @@ def test_each_month_is_tested_by_the_months_before(spark):
     assert got[next_month.TREES, MONTHS[2]].roc_auc > 0.7
 
 
+def test_trees_learn_once_from_rows_alike_in_all_ranges(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    amounts = rng.normal(size=(6000, 2))
+    rows = [(MONTHS[0], str(i), f"o{i}", int(x + y > 1), float(x), float(y), 1.0, 1.0, float(i % 2), 0.0)
+            for i, (x, y) in enumerate(amounts)]
+    learned, fit = [], next_month.RandomForestClassifier.fit
+
+    def watched(forest, train):
+        learned.extend(r["__weight"] for r in train.select("__weight").collect())
+        return fit(forest, train)
+
+    monkeypatch.setattr(next_month.RandomForestClassifier, "fit", watched)
+    train = spark.createDataFrame(rows, SCHEMA)
+    scores = next_month.tree_scores(train, train).collect()
+    # 32 ranges of each amount, two counts of days, and two classes along their border.
+    assert len(learned) < 2500 and sum(learned) == pytest.approx(6000)
+    assert len(scores) == 6000
+    assert area([r.target_pago for r in scores], [r.probabilidad for r in scores]) > 0.97
+
+
 def test_contributions_of_features_add_up_to_the_probability(spark):
     monthly = spark.createDataFrame(monthly_rows(), SCHEMA)
     scores = {r.obligacion: r.probabilidad for r in next_month.next_month_propensity(monthly).collect()}
